@@ -156,9 +156,8 @@ class FactLoad:
     flagged: DataFrame
 
 
-def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
-                     shipped_date_role: bool = False, net_total: bool = False) -> FactLoad:
-    flagged = flag_staged(stage_lines(spark, root, star, sources, shipped_date_role, net_total))
+def facts_from_flagged(flagged: DataFrame, sources: Sequence[str] = SOURCES) -> FactLoad:
+    """Split flagged staged rows into the merged fact table and the quarantine."""
     good = flagged.filter(F.col("_reason").isNull()).drop("_reason")
     quarantine = flagged.filter(F.col("_reason").isNotNull()).select(
         F.lit("src_order_details").alias("table_name"), "source_db",
@@ -167,6 +166,12 @@ def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequen
     return FactLoad(merge_facts(good, sources), quarantine, flagged)
 
 
+def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
+                     shipped_date_role: bool = False, net_total: bool = False) -> FactLoad:
+    flagged = flag_staged(stage_lines(spark, root, star, sources, shipped_date_role, net_total))
+    return facts_from_flagged(flagged, sources)
+
+
 def load_fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order lines of both sources through the dimensions into the fact table."""
     return fact_orders_load(spark, root, build_dimensions(spark, root)).table
