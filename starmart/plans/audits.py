@@ -368,3 +368,24 @@ def ingest_source_extracts(spark: SparkSession, root: str, landing: str | None =
             F.col("j").cast("long").alias("rows_rejected"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ------------------------------------------------------------------ updates
+
+
+def update_where(spark: SparkSession, root: str) -> DataFrame:
+    """Close out discontinued products in the current product extract.
+
+    ``UPDATE SET units_in_stock = units_in_stock + units_on_order, units_on_order = 0,
+    reorder_level = 0 WHERE discontinued``: stock on order is received into stock and
+    reordering stops. Every right-hand side reads the old row, so the received quantity is
+    the one on order before the update.
+    """
+    from starmart.operators.merge import update_where as assign
+
+    current = latest_rows(read_source(spark, root, "products", ALL), ["source_db", "product_id"])
+    return assign(current, {
+        "units_in_stock": F.col("units_in_stock") + F.col("units_on_order"),
+        "units_on_order": F.lit(0),
+        "reorder_level": F.lit(0),
+    }, where=F.col("discontinued")).select(*SOURCE_SCHEMAS["products"].names)
