@@ -63,8 +63,14 @@ def build_dimensions(spark: SparkSession, root: str, sources: Sequence[str] = SO
 
 
 def source_lines(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """Distinct order lines of the given sources."""
-    return distinct_lines(read_source(spark, root, "order_details", sources))
+    """Distinct order lines of the given sources, hash-partitioned by their order.
+
+    Partitioning on ``(source_db, order_id)`` before removing replays lets one exchange
+    serve both the deduplication (a subset of its columns) and the join to the order
+    headers, which are grouped on the same key.
+    """
+    lines = read_source(spark, root, "order_details", sources)
+    return distinct_lines(lines.repartition("source_db", "order_id"))
 
 
 def latest_orders(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:

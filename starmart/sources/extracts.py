@@ -38,15 +38,21 @@ def latest_rows(df: DataFrame, keys: Sequence[str | Column], order_col: str = "e
 
     Rows tied on ``order_col`` are exact copies in well-formed extracts; for any other tie
     the greatest whole row wins, so the choice is repeatable. One shuffle on the key, with
-    map-side partial aggregation folding repeats before they cross the network.
+    map-side partial aggregation folding repeats before they cross the network. Key columns
+    given by name are passed through as grouped, so the result stays known to be
+    partitioned by them and a later join or grouping on the key needs no new exchange.
     """
+    if all(isinstance(k, str) for k in keys):
+        rest = [c for c in df.columns if c not in keys and c != order_col]
+        packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in rest])
+        grouped = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
+        return grouped.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     names = list(key_names) if key_names else [k if isinstance(k, str) else f"_k{i}" for i, k in enumerate(keys)]
     rest = [c for c in df.columns if c != order_col]
     packed = F.struct(F.col(order_col).alias(order_col), *[F.col(c) for c in rest])
     grouped = df.groupBy(*[c.alias(n) for c, n in zip(key_cols, names)]).agg(F.max(packed).alias("_row"))
-    out = grouped.select(*[F.col(f"_row.{c}") for c in df.columns])
-    return out
+    return grouped.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def latest_rows_by_normalized_key(df: DataFrame, key: str, per: Sequence[str] = ("source_db",)) -> DataFrame:
