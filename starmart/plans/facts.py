@@ -101,15 +101,18 @@ def shipper_lookup(spark: SparkSession, root: str, sources: Sequence[str] = SOUR
 
 
 def stage_lines(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
-                shipped_date_role: bool = False, net_total: bool = False) -> DataFrame:
+                shipped_date_role: bool = False, net_total: bool = False, lines: DataFrame | None = None,
+                orders: DataFrame | None = None) -> DataFrame:
     """Fact rows of every source before quarantine and merge (``STAGED_COLUMNS``).
 
     ``shipped_date_role`` fills ``shipped_date_key`` from an optional calendar lookup (a
     missing or off-calendar shipped date never drops a line); ``net_total`` stores the
-    line value net of discount instead of the gross product.
+    line value net of discount instead of the gross product. ``lines`` (distinct order
+    lines) and ``orders`` (latest headers) replace the extracts under ``root`` when given;
+    products and shippers are always read there.
     """
-    lines = source_lines(spark, root, sources).drop("extracted_at")
-    orders = latest_orders(spark, root, sources).select(
+    lines = (lines if lines is not None else source_lines(spark, root, sources)).drop("extracted_at")
+    orders = (orders if orders is not None else latest_orders(spark, root, sources)).select(
         "source_db", "order_id", normalize_key("customer_id").alias("_cust"), "order_date", "required_date",
         "shipped_date", "ship_via")
     staged = lines.join(orders, ["source_db", "order_id"], "inner")
@@ -173,8 +176,9 @@ def facts_from_flagged(flagged: DataFrame, sources: Sequence[str] = SOURCES) ->
 
 
 def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
-                     shipped_date_role: bool = False, net_total: bool = False) -> FactLoad:
-    flagged = flag_staged(stage_lines(spark, root, star, sources, shipped_date_role, net_total))
+                     shipped_date_role: bool = False, net_total: bool = False, lines: DataFrame | None = None,
+                     orders: DataFrame | None = None) -> FactLoad:
+    flagged = flag_staged(stage_lines(spark, root, star, sources, shipped_date_role, net_total, lines, orders))
     return facts_from_flagged(flagged, sources)
 
 
