@@ -149,12 +149,13 @@ def stage_suppliers(spark: SparkSession, root: str, sources: Sequence[str] = SOU
 def dim_suppliers_load(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES,
                        target: DataFrame | None = None) -> DimLoad:
     staged = stage_suppliers(spark, root, sources)
-    good = rank_sources(passed(staged), sources).select("supplier_id", "_source_rank", *_SUPPLIER_VALUES)
-    # Numbered in numeric id order, then stored as text.
-    table = merge_with_keys(good, ["supplier_id"], ["company_name"], "supplier_key", ["supplier_id"], target=None)
-    table = table.withColumn("supplier_id", key_text("supplier_id"))
+    good = rank_sources(passed(staged), sources).select(
+        key_text("supplier_id").alias("supplier_id"), "_source_rank", *_SUPPLIER_VALUES,
+        F.col("supplier_id").alias("_numeric_id"))
     if target is not None:
-        raise ValueError("incremental supplier loads take a target keyed by numeric id; not supported")
+        target = target.withColumn("_numeric_id", F.col("supplier_id").cast("long"))
+    # Matched on the stored text id, new keys numbered in numeric id order.
+    table = merge_with_keys(good, ["supplier_id"], ["company_name"], "supplier_key", ["_numeric_id"], target=target)
     return DimLoad(_conform(table, DIM_SUPPLIERS), quarantined(staged, "src_suppliers", F.col("supplier_id")))
 
 

@@ -4,6 +4,8 @@ Layout under a warehouse root (any Hadoop-compatible path):
 
 * ``builds/<build_id>/<table>``  the tables of one build; the fact table is partitioned by
   order year, the quarantine table by the step that set rows aside;
+* ``builds/<build_id>/fact_years``  which build holds each order year of the fact table, so
+  an incremental load rewrites only the years it touches and shares the others;
 * ``_steps``      one row per finished step of a build (appended after its table committed);
 * ``_published``  one row per published build (appended after every check passed).
 
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import check_table
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
-from starmart.plans.facts import Star, fact_orders_load, facts_from_flagged
+from starmart.plans.facts import Star, fact_orders_load, facts_from_flagged, flag_staged, latest_orders, merge_facts, \
+    source_lines, stage_lines
 from starmart.plans.report import load_report_from
 from starmart.session import scratch_path
+from starmart.sources.extracts import Extracts
 from starmart.spec import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS, SOURCES, SPECS
 
 STEPS = ("dim_time", "dim_products", "dim_customers", "dim_suppliers", "fact_orders")
@@ -95,13 +99,25 @@ def unfinished_build(spark: SparkSession, warehouse: str) -> str | None:
     return row["build_id"] if row else None
 
 
+def fact_years(spark: SparkSession, warehouse: str, build_id: str) -> list[tuple[int, str]]:
+    """(order year, holding build) of a build's fact table: one row per calendar year."""
+    years = spark.read.parquet(build_path(warehouse, build_id, "fact_years"))
+    return sorted((int(r["order_year"]), r["build_id"]) for r in years.collect())
+
+
 def read_table(spark: SparkSession, warehouse: str, table: str, build_id: str | None = None) -> DataFrame:
     """A published table (or one of a given build), with the declared columns."""
     bid = build_id or published_build(spark, warehouse)
     if bid is None:
         raise FileNotFoundError(f"nothing published under {warehouse}")
-    df = spark.read.parquet(build_path(warehouse, bid, table))
     spec = SPECS.get(table)
+    if table == "fact_orders":
+        paths = [f"{build_path(warehouse, holder, table)}/order_year={year}"
+                 for year, holder in fact_years(spark, warehouse, bid)]
+        if not paths:
+            return spark.createDataFrame([], spec.schema)
+        return spark.read.schema(spec.schema).parquet(*paths).select(*spec.names)
+    df = spark.read.parquet(build_path(warehouse, bid, table))
     return df.select(*spec.names) if spec is not None else df
 
 
@@ -128,14 +144,30 @@ def _run_step(spark: SparkSession, root: str, warehouse: str, build_id: str, ste
         staged_path = build_path(warehouse, build_id, "staged_facts")
         _write(fact_orders_load(spark, root, star, sources).flagged, staged_path)
         loaded = facts_from_flagged(spark.read.parquet(staged_path), sources)
-        table = loaded.table.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
+        table = loaded.table.withColumn("order_year", _year_of_key())
         quarantine = loaded.quarantine
     if quarantine is not None:
         _write(quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
     _write(table, build_path(warehouse, build_id, step), SPECS[step].partition_by)
+    if step == "fact_orders":
+        _record_fact_years(spark, warehouse, build_id, {})
     _append_marker(spark, f"{warehouse.rstrip('/')}/_steps", build_id, step)
 
 
+def _year_of_key():
+    return (F.col("order_date_key") / 10000).cast("int")
+
+
+def _record_fact_years(spark: SparkSession, warehouse: str, build_id: str, inherited: dict[int, str]) -> None:
+    """Point each order year at the build holding it: the years this build wrote, else ``inherited``."""
+    written = _read_or_none(spark, build_path(warehouse, build_id, "fact_orders"))
+    years = dict(inherited)
+    if written is not None and "order_year" in written.columns:
+        years.update({int(r["order_year"]): build_id for r in written.select("order_year").distinct().collect()})
+    spark.createDataFrame(sorted(years.items()), "order_year int, build_id string").coalesce(1) \
+        .write.mode("overwrite").parquet(build_path(warehouse, build_id, "fact_years"))
+
+
 def star_violations(spark: SparkSession, warehouse: str, build_id: str) -> DataFrame:
     """Every key, reference, not-null and width violation of a build's stored star."""
     tables = {t: read_table(spark, warehouse, t, build_id) for t in STEPS}
@@ -167,14 +199,17 @@ def _run_build(spark: SparkSession, root: str, warehouse: str, build_id: str, so
 
 
 def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None,
-                    sources: Sequence[str] = SOURCES, until: str | None = None) -> DataFrame:
+                    sources: Sequence[str] = SOURCES, until: str | None = None, as_of: str | None = None) -> DataFrame:
     """Rebuild the whole star from the sources, check it, publish it, return the load report.
 
     Earlier contents are not reused: the build starts in a new folder and, once published,
     replaces what readers see. Raises ``StarCheckFailed`` (publishing nothing) when a check
-    finds a violation. ``until`` stops after the named step, leaving the build resumable.
+    finds a violation. ``until`` stops after the named step, leaving the build resumable;
+    ``as_of`` rebuilds from the rows extracted before that time only.
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
+    if as_of is not None:
+        root = Extracts(root, before=as_of)
     return _run_build(spark, root, warehouse, uuid.uuid4().hex, sources, until)
 
 
@@ -192,3 +227,58 @@ def resume_warehouse_build(spark: SparkSession, root: str, warehouse: str | None
 
 def published_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "quarantine")
+
+
+def incremental_warehouse_load(spark: SparkSession, root: str, warehouse: str, since: str,
+                               sources: Sequence[str] = SOURCES) -> DataFrame:
+    """Load the rows extracted at or after ``since`` into the published warehouse.
+
+    Dimensions take the window's latest rows as ``MERGE`` does: existing members keep their
+    surrogate key and every value but the update column, new members are numbered on. The
+    window's order lines are staged against the latest headers and products of all
+    extracts, quarantined by the same rules, and merged into the existing facts of the
+    order years they touch; only those years are written, the others stay where they are
+    and the new build points at them. The build is checked and published like a full one.
+    Returns the report of the window's source rows beside the published counts.
+    """
+    base = published_build(spark, warehouse)
+    if base is None:
+        raise FileNotFoundError(f"nothing published under {warehouse} to load into")
+    build_id = uuid.uuid4().hex
+    window = Extracts(root, since=since)
+    loaders = {"dim_products": dim_products_load, "dim_customers": dim_customers_load,
+               "dim_suppliers": dim_suppliers_load}
+    _write(read_table(spark, warehouse, "dim_time", base), build_path(warehouse, build_id, "dim_time"))
+    for step, loader in loaders.items():
+        loaded = loader(spark, window, sources, target=read_table(spark, warehouse, step, base))
+        _write(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
+        _write(loaded.table, build_path(warehouse, build_id, step))
+    star = Star(*(read_table(spark, warehouse, t, build_id) for t in STEPS[:4]), quarantine=None)
+
+    staged_path = build_path(warehouse, build_id, "staged_facts")
+    lines = source_lines(spark, window, sources)
+    headers = latest_orders(spark, root, sources)
+    _write(flag_staged(stage_lines(spark, root, star, sources, lines=lines, orders=headers)), staged_path)
+    flagged = spark.read.parquet(staged_path)
+    loaded = facts_from_flagged(flagged, sources)
+    # One row per calendar year the window's staged lines fall in.
+    touched = sorted(int(r["y"]) for r in flagged.select(_year_of_key().alias("y")).distinct().collect())
+    existing = read_table(spark, warehouse, "fact_orders", base).filter(_year_of_key().isin(touched))
+    merged = merge_facts(flagged.filter(F.col("_reason").isNull()).drop("_reason"), sources, target=existing)
+    _write(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step=fact_orders")
+    _write(merged.withColumn("order_year", _year_of_key()), build_path(warehouse, build_id, "fact_orders"),
+           ("order_year",))
+    inherited = {y: holder for y, holder in fact_years(spark, warehouse, base) if y not in touched}
+    _record_fact_years(spark, warehouse, build_id, inherited)
+
+    tables = {t: read_table(spark, warehouse, t, build_id) for t in STEPS}
+    checked = {**tables, "fact_orders": tables["fact_orders"].filter(_year_of_key().isin(touched))}
+    violations = None
+    for spec in STAR:
+        v = check_table(checked[spec.name], spec, tables)
+        violations = v if violations is None else violations.unionByName(v)
+    sample = [tuple(r) for r in violations.limit(5).collect()]
+    if sample:
+        raise StarCheckFailed(violations.count(), sample)
+    _append_marker(spark, f"{warehouse.rstrip('/')}/_published", build_id, "published")
+    return load_report_from(spark, window, tables, sources)

@@ -20,15 +20,41 @@ def source_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/src_{table}.parquet"
 
 
+class Extracts(str):
+    """A folder of extracts seen through an extract-time window ``[since, before)``.
+
+    It is the folder path itself (a ``str``), so every loader accepts it unchanged; tables
+    with an ``extracted_at`` column are filtered to the window when read, which gives
+    point-in-time rebuilds (``before``) and later-window loads (``since``). Tables without
+    an extract time (categories, shippers) are always read whole.
+    """
+
+    since: str | None
+    before: str | None
+
+    def __new__(cls, path: str, since: str | None = None, before: str | None = None):
+        obj = super().__new__(cls, path)
+        obj.since, obj.before = since, before
+        return obj
+
+
 def read_source(spark: SparkSession, root: str, table: str, sources: Sequence[str] | None = SOURCES) -> DataFrame:
     """Read one extract table with its declared schema, keeping rows of the given sources.
 
     ``sources=None`` keeps every row, including rows with an unknown or null ``source_db``.
-    The source filter reaches the Parquet scan as a pushed filter.
+    The source filter (and the extract-time window of an ``Extracts`` root) reaches the
+    Parquet scan as a pushed filter.
     """
-    df = spark.read.schema(SOURCE_SCHEMAS[table]).parquet(source_path(root, table))
+    schema = SOURCE_SCHEMAS[table]
+    df = spark.read.schema(schema).parquet(source_path(root, table))
     if sources is not None:
         df = df.filter(F.col("source_db").isin(list(sources)))
+    if "extracted_at" in schema.names:
+        since, before = getattr(root, "since", None), getattr(root, "before", None)
+        if since is not None:
+            df = df.filter(F.col("extracted_at") >= F.lit(since).cast("timestamp_ntz"))
+        if before is not None:
+            df = df.filter(F.col("extracted_at") < F.lit(before).cast("timestamp_ntz"))
     return df
 
 

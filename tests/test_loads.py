@@ -115,3 +115,30 @@ def test_incremental_keeps_existing_keys(spark, sf001):
     assert inc.count() == full.count()
     keys = inc.agg(F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key")).first()
     assert tuple(keys) == (1, inc.count(), inc.count())
+
+
+def test_incremental_load_rewrites_only_touched_years(spark, sf0001, scratch):
+    from starmart.plans.warehouse import fact_years, incremental_warehouse_load
+
+    wh = os.path.join(scratch, "wh")
+    cutoff = "2025-01-03 00:00:00"
+    build_warehouse(spark, sf0001, wh, as_of=cutoff)
+    base = published_build(spark, wh)
+    base_facts = read_table(spark, wh, "fact_orders")
+    base_customers = read_table(spark, wh, "dim_customers").select("customer_id", "customer_key")
+    report = {r.table_name: r.row_counts for r in incremental_warehouse_load(spark, sf0001, wh, since=cutoff).collect()}
+    new = published_build(spark, wh)
+    assert new != base and len(report) == 12
+    years = fact_years(spark, wh, new)
+    shared = [y for y, holder in years if holder == base]
+    rewritten = [y for y, holder in years if holder == new]
+    assert rewritten, "the window's late lines touch some order years"
+    # Untouched years are the base build's own files, unchanged.
+    year = (F.col("order_date_key") / 10000).cast("int")
+    after = read_table(spark, wh, "fact_orders")
+    for df_a, df_b in ((base_facts.filter(year.isin(shared)), after.filter(year.isin(shared))),):
+        assert df_a.exceptAll(df_b).count() == 0 and df_b.exceptAll(df_a).count() == 0
+    # Existing customers keep their keys; facts never shrink.
+    kept = read_table(spark, wh, "dim_customers").select("customer_id", "customer_key")
+    assert base_customers.exceptAll(kept).count() == 0
+    assert after.count() >= base_facts.count()
