@@ -4,15 +4,16 @@
 ``monotonically_increasing_id`` leaves gaps. Instead the new rows are range-partitioned on
 the numbering order and sorted inside each partition; ``monotonically_increasing_id`` then
 yields (partition index, position in partition). The rows are checkpointed so that both
-passes below see the same partitions, the per-partition counts (one row per partition, a
-proven bound) are turned into running offsets and broadcast back.
+passes below see the same partitions; the per-partition row counts (one number per
+partition, a bound fixed by the partition count) reach the driver, become running offsets,
+and return to the executors as one array literal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import materialize, shuffle_partitions
@@ -38,23 +39,16 @@ def assign_keys(df: DataFrame, key_col: str, order_by: Sequence[str | Column], s
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
-    # One row per partition: at most n_parts rows, so broadcasting it is safe.
-    offsets = (
-        ranked.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_offset")
-    )
-    keyed = ranked.join(F.broadcast(offsets), "_part").withColumn(
-        key_col, (F.lit(start) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")
-    )
-    return keyed.drop("_mid", "_part", "_pos", "_offset")
+    # One count per partition: n_parts numbers at most.
+    counts = dict(ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).select("_part", "n").collect())
+    offsets, running = [], 0
+    for part in range(n_parts):
+        offsets.append(running)
+        running += int(counts.get(part, 0))
+    offset = F.element_at(F.lit(offsets).cast("array<long>"), F.col("_part").cast("int") + 1)
+    keyed = ranked.withColumn(
+        key_col, (F.lit(start) + offset + F.col("_pos") + F.lit(1)).cast("long"))
+    return keyed.drop("_mid", "_part", "_pos")
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -75,10 +75,10 @@ def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     star, facts = _star_and_facts(spark, root)
     per = facts.groupBy("supplier_key").agg(exact_sum("total_price").alias("revenue"),
                                             F.count(F.lit(1)).cast("long").alias("fact_rows"))
-    total = facts.agg(exact_sum("total_price").alias("_total")).withColumn("_one", F.lit(1))
-    out = per.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")  # one-row side
-    out = out.join(star.dim_suppliers.select("supplier_key", "supplier_id"), "supplier_key")
-    share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))
+    # The grand total is one number; it reaches the driver and returns as a literal.
+    total = facts.agg(exact_sum("total_price").alias("t")).first()["t"]
+    out = per.join(star.dim_suppliers.select("supplier_key", "supplier_id"), "supplier_key")
+    share = (F.col("revenue").cast("double") / F.lit(float(total))) if total else F.lit(None).cast("double")
     return out.select("supplier_key", "supplier_id", "revenue", "fact_rows", share.alias("share"))
 
 

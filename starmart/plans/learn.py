@@ -134,6 +134,11 @@ def _facts(spark: SparkSession, root: str):
     return star, fact_orders_load(spark, root, star).table
 
 
+def _last_order_key(facts: DataFrame) -> int | None:
+    """The star's last order day as a yyyyMMdd key: one number reaches the driver."""
+    return facts.agg(F.max("order_date_key").alias("m")).first()["m"]
+
+
 def _key_date(col: str):
     return F.to_date(F.col(col).cast("string"), "yyyyMMdd")
 
@@ -148,8 +153,7 @@ def customer_segments(spark: SparkSession, root: str, k: int = 4, seed: int = 7)
     per = facts.groupBy("customer_key").agg(
         F.max("order_date_key").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         F.sum("total_price").cast("decimal(38,4)").alias("revenue"))
-    end = facts.agg(F.max("order_date_key").alias("_end")).withColumn("_one", F.lit(1))
-    per = per.withColumn("_one", F.lit(1)).join(F.broadcast(end), "_one")  # one-row side
+    per = per.withColumn("_end", F.lit(_last_order_key(facts)))
     per = per.withColumn("recency_days", F.datediff(_key_date("_end"), _key_date("_last")))
     feats = per.select("customer_key", "recency_days", "frequency", "revenue",
                        F.log1p(F.col("recency_days").cast("double")).alias("_r"),
@@ -173,8 +177,7 @@ def forecast_daily_quantity(spark: SparkSession, root: str, horizon: int = 28, h
     ``history`` days up to that day, counting days without orders as zero.
     """
     star, facts = _facts(spark, root)
-    end = facts.agg(F.max("order_date_key").alias("_end")).withColumn("_one", F.lit(1))
-    f = facts.withColumn("_one", F.lit(1)).join(F.broadcast(end), "_one")  # one-row side
+    f = facts.withColumn("_end", F.lit(_last_order_key(facts)))
     f = f.withColumn("_age", F.datediff(_key_date("_end"), _key_date("order_date_key")))
     per = f.groupBy("product_key", "_end").agg(
         F.sum(F.when(F.col("_age") < history, F.col("quantity")).otherwise(0)).cast("long").alias("recent_quantity"),
