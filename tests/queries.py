@@ -1,6 +1,7 @@
 """Library queries that have reference SQL, by name."""
 
 from starmart.plans import analytics, audits, dims, facts, report, warehouse
+from starmart.streaming import orders
 
 QUERIES = {
     **{n: getattr(dims, n) for n in ("load_dim_products", "load_dim_customers", "load_dim_suppliers",
@@ -20,4 +21,5 @@ QUERIES = {
         "shipper_monthly_volume", "customer_order_history", "product_rank_in_category", "year_over_year_revenue",
         "running_revenue_by_customer", "revenue_by_country", "discount_impact_by_year", "fact_source_lineage",
         "fact_merge_key_collisions", "revenue_reconciliation", "fact_drop_audit", "star_constraint_check")},
+    **{n: getattr(orders, n) for n in ("stream_fact_load", "stream_daily_order_counts", "stream_order_header_join")},
 }

@@ -128,3 +128,28 @@ def test_money_is_exact(spark):
 def test_normalize_key_keeps_leading_spaces(spark):
     df = spark.createDataFrame([(" ab  ",), ("Ab",), (None,)], "c string")
     assert [r.k for r in df.select(normalize_key("c").alias("k")).collect()] == [" AB", "AB", None]
+
+
+def test_tables_create_refresh_insert(spark, scratch):
+    import os
+
+    from starmart.sources.tables import conform, create_table, full_refresh, insert_rows
+    from starmart.spec import DIM_TIME, QUARANTINE
+
+    path = os.path.join(scratch, "q")
+    assert create_table(spark, path, QUARANTINE).count() == 0
+    insert_rows(spark, path, QUARANTINE, [{"table_name": "t", "reason": "r"}, ("t", "oltp1", "7", "r2")])
+    assert spark.read.parquet(path).count() == 2
+    full_refresh(spark.createDataFrame([("u", "x")], "table_name string, reason string"), path, QUARANTINE)
+    rows = spark.read.parquet(path).collect()
+    assert [(r.table_name, r.source_db, r.reason) for r in rows] == [("u", None, "x")]
+    typed = conform(spark.createDataFrame([(19700101,)], "time_key long"), DIM_TIME)
+    assert typed.schema == DIM_TIME.schema
+
+
+def test_date_helpers(spark):
+    from starmart.functions.dates import add_days, parse_date
+
+    r = spark.createDataFrame([("12/29/1970",)], "s string").select(parse_date("s").alias("d")).select(
+        "d", add_days("d", 3).alias("e")).first()
+    assert r.d == dt.datetime(1970, 12, 29) and r.e == dt.datetime(1971, 1, 1)
