@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import outside_smallint, too_wide
@@ -30,11 +30,10 @@ def _violations(df: DataFrame, table: str, check: str, column: str, keys: Sequen
 def check_unique(df: DataFrame, keys: Sequence[str], table: str, row_key: Sequence[str] | None = None) -> DataFrame:
     """Rows whose non-null key occurs more than once (one row per offending row)."""
     keys = list(keys)
-    w = Window.partitionBy(*keys)
     not_null = None
     for k in keys:
         not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
-    repeated = df.filter(not_null).withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_n") > 1)
+    repeated = with_key_count(df.filter(not_null), keys, "_n").filter(F.col("_n") > 1)
     return _violations(repeated, table, "unique", ",".join(keys), row_key or keys)
 
 
@@ -120,3 +119,23 @@ def reconcile_counts(sources: Mapping[str, DataFrame], target_name: str, target:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def with_key_count(df: DataFrame, keys: Sequence[str], name: str = "_key_rows", where: Column | None = None) -> DataFrame:
+    """Add ``name``: how many rows (passing ``where``, when given) share the row's key.
+
+    The count is aggregated map-side first and joined back, rather than computed by a
+    window, so a key holding a large share of all rows never has to be sorted in one
+    task; the count side has one row per key, which lets adaptive execution split a hot
+    key's partition of the join. Rows with a null key component get no count (null).
+    """
+    keys = list(keys)
+    counted = df if where is None else df.filter(where)
+    aliases = [f"_count_key{i}" for i in range(len(keys))]
+    counts = counted.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, aliases)]).agg(
+        F.count(F.lit(1)).alias(name))
+    cond = None
+    for k, a in zip(keys, aliases):
+        term = F.col(k) == F.col(a)
+        cond = term if cond is None else cond & term
+    return df.join(counts, cond, "left").drop(*aliases)

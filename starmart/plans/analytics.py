@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import normalize_key, outside_smallint
 from starmart.functions.money import exact_sum, line_total
-from starmart.operators.checks import check_table
+from starmart.operators.checks import check_table, with_key_count
 from starmart.operators.joins import lookup_dates
 from starmart.operators.ranking import rank_within
 from starmart.plans.facts import (
@@ -230,8 +230,8 @@ def fact_drop_audit(spark: SparkSession, root: str, sources: Sequence[str] = SOU
     )
     t = t.withColumn("_pre", pre)
     # Among staged lines (those passing every lookup) the merge key is counted per source.
-    repeats = F.sum(F.when(F.col("_pre").isNull(), 1).otherwise(0)).over(Window.partitionBy("source_db", *FACT_KEY))
-    t = t.withColumn("_repeats", F.when(F.col("_pre").isNull(), repeats))
+    t = with_key_count(t, ["source_db", *FACT_KEY], "_repeats", where=F.col("_pre").isNull())
+    t = t.withColumn("_repeats", F.when(F.col("_pre").isNull(), F.col("_repeats")))
     reason = F.coalesce(
         F.col("_pre"),
         F.when(outside_smallint("quantity"), F.lit("bad_quantity")),

@@ -8,8 +8,8 @@ Plan shape (per run, all sources at once):
    the source's latest product row to ``dim_products`` and ``dim_suppliers``;
 3. the customer key by normalised code, the source's shipper (bounded, broadcast) and two
    calendar roles (fixed size, broadcast);
-4. a repartition on the fact merge key, after which the per-source repeat count (a window)
-   and the merge (a grouping) both run without another shuffle.
+4. the per-source repeat count of each fact key, pre-aggregated map-side and joined back, and
+   the merge of the rows that pass, at most one per source and key.
 
 Hot keys (a product on a tenth of all lines, a customer on a twentieth of all orders) only
 meet dimension sides with one row per key; adaptive execution splits such skewed
@@ -21,12 +21,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import normalize_key, outside_smallint
 from starmart.functions.money import line_total
 from starmart.operators.calendar import build_dim_time
+from starmart.operators.checks import with_key_count
 from starmart.operators.joins import bounded_broadcast, lookup_dates
 from starmart.operators.merge import RANK, merge_sources, rank_sources
 from starmart.operators.quarantine import first_reason
@@ -139,12 +140,12 @@ def flag_staged(staged: DataFrame) -> DataFrame:
     """Add ``_reason``: quantity that cannot be stored, no shipper phone, or a merge key that
     repeats among the source's staged rows (all of them, however the other checks went).
 
-    The repartition on the merge key serves the per-source window here and the merge after
-    it, so staging pays one shuffle for both.
+    The repeat count is pre-aggregated and joined back (``with_key_count``), so one merge
+    key holding a large share of the lines does not land whole in one task; every row of
+    such a key is quarantined, and the merge only ever sees keys staged once per source.
     """
-    by_key = staged.repartition(*FACT_KEY)
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(*FACT_KEY, "source_db"))
-    return by_key.withColumn("_repeats", repeats).withColumn("_reason", first_reason([
+    counted = with_key_count(staged, ["source_db", *FACT_KEY], "_repeats")
+    return counted.withColumn("_reason", first_reason([
         ("quantity_out_of_range", outside_smallint("quantity")),
         ("no_shipper_phone", F.col("shipper_phone").isNull()),
         ("key_repeat", F.col("_repeats") > 1),
