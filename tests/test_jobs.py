@@ -116,3 +116,25 @@ def test_stream_customer_upsert_equals_batch(spark, sf0001, scratch):
     assert batch.select(cols).exceptAll(up.select(cols)).count() == 0
     k = up.agg(F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key")).first()
     assert tuple(k) == (1, up.count(), up.count())
+
+
+def test_time_arithmetic_ignores_session_time_zone(spark, sf0001):
+    from starmart.plans import audits
+    from starmart.streaming.orders import daily_order_counts
+    from starmart.sources.extracts import read_source
+
+    def run():
+        lat = sorted(map(tuple, audits.order_extract_latency(spark, sf0001).collect()), key=repr)
+        lag = sorted(map(tuple, audits.order_fulfilment_lag(spark, sf0001).collect()), key=repr)
+        daily = sorted(map(tuple, daily_order_counts(read_source(spark, sf0001, "order_details", None),
+                                                     read_source(spark, sf0001, "orders", None)).collect()), key=repr)
+        return lat, lag, daily
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    base = run()
+    try:
+        for tz in ("Pacific/Apia", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert run() == base, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
