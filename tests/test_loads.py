@@ -142,3 +142,14 @@ def test_incremental_load_rewrites_only_touched_years(spark, sf0001, scratch):
     kept = read_table(spark, wh, "dim_customers").select("customer_id", "customer_key")
     assert base_customers.exceptAll(kept).count() == 0
     assert after.count() >= base_facts.count()
+
+
+def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
+    from starmart.plans import analytics
+
+    summary = report.quarantine_summary(spark, sf001)
+    per_source = {r.source_db: r.n for r in summary.filter("table_name = 'src_order_details'").groupBy("source_db")
+                  .agg(F.sum("rows").alias("n")).collect()}
+    recon = {r.source_db: r.quarantined_lines for r in analytics.revenue_reconciliation(spark, sf001).collect()}
+    assert per_source == {k: v for k, v in recon.items() if v}
+    assert summary.filter("table_name = 'src_customers'").count() > 0
