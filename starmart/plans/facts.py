@@ -8,8 +8,10 @@ Plan shape (per run, all sources at once):
    the source's latest product row to ``dim_products`` and ``dim_suppliers``;
 3. the customer key by normalised code, the source's shipper (bounded, broadcast) and two
    calendar roles (fixed size, broadcast);
-4. the per-source repeat count of each fact key, pre-aggregated map-side and joined back, and
-   the merge of the rows that pass, at most one per source and key.
+4. one aggregation on the fact key (``merge_staged``) that counts each source's staged rows,
+   keeps a key's row where its source staged it once and it can be stored, and merges the
+   sources; it folds map-side, so even a very hot key costs one partial buffer per task.
+   The per-row quarantine (``flag_staged``) is a side output for the build and the audits.
 
 Hot keys (a product on a tenth of all lines, a customer on a twentieth of all orders) only
 meet dimension sides with one row per key; adaptive execution splits such skewed
@@ -166,21 +168,63 @@ class FactLoad:
     flagged: DataFrame
 
 
-def facts_from_flagged(flagged: DataFrame, sources: Sequence[str] = SOURCES) -> FactLoad:
-    """Split flagged staged rows into the merged fact table and the quarantine."""
-    good = flagged.filter(F.col("_reason").isNull()).drop("_reason")
-    quarantine = flagged.filter(F.col("_reason").isNotNull()).select(
+def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The fact table straight from staged rows, in one aggregation on the fact key.
+
+    Per key and source the aggregation keeps the number of staged rows and, when there is
+    one, the row itself. A source contributes when it staged the key exactly once and that
+    row can be stored (quantity within smallint, a shipper phone); every other column comes
+    from the first contributing source, ``order_id`` from the last. This equals quarantining
+    then merging source by source, but folds each key map-side before the shuffle, so a key
+    holding a large share of all lines is never gathered in one task and the staged rows
+    are shuffled once, as partial aggregates.
+    """
+    ranks = list(range(1, len(sources) + 1))
+    values = [c for c in FACT_ORDERS.names if c not in FACT_KEY]
+    storable = ~outside_smallint("quantity") & F.col("shipper_phone").isNotNull()
+    aggs = []
+    for r, src in zip(ranks, sources):
+        mine = F.col("source_db") == src
+        aggs.append(F.count_if(mine).alias(f"_n{r}"))
+        aggs.append(F.max(F.when(mine, F.struct(storable.alias("_ok"), *[F.col(c) for c in values]))).alias(f"_row{r}"))
+    per_key = staged.groupBy(*FACT_KEY).agg(*aggs)
+    good = {r: (F.col(f"_n{r}") == 1) & F.col(f"_row{r}._ok") for r in ranks}
+    first = F.coalesce(*[F.when(good[r], F.col(f"_row{r}")) for r in ranks])
+    last = F.coalesce(*[F.when(good[r], F.col(f"_row{r}")) for r in reversed(ranks)])
+    any_good = None
+    for r in ranks:
+        any_good = good[r] if any_good is None else any_good | good[r]
+    merged = per_key.filter(any_good).select(*FACT_KEY, first.alias("_first"), last.alias("_last"))
+    cols = [F.col(k) for k in FACT_KEY] + [F.col(f"_last.{c}" if c == "order_id" else f"_first.{c}").alias(c)
+                                           for c in values]
+    return merged.select(*cols).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in FACT_ORDERS.columns])
+
+
+def quarantine_rows(flagged: DataFrame) -> DataFrame:
+    """Flagged staged rows that were set aside, as ``table_name, source_db, row_key, reason``."""
+    return flagged.filter(F.col("_reason").isNotNull()).select(
         F.lit("src_order_details").alias("table_name"), "source_db",
         F.concat_ws("|", *[F.col(c).cast("string") for c in (*FACT_KEY, "order_id")]).alias("row_key"),
         F.col("_reason").alias("reason"))
-    return FactLoad(merge_facts(good, sources), quarantine, flagged)
+
+
+def facts_from_flagged(flagged: DataFrame, sources: Sequence[str] = SOURCES) -> FactLoad:
+    """Split flagged staged rows into the merged fact table and the quarantine."""
+    good = flagged.filter(F.col("_reason").isNull()).drop("_reason")
+    return FactLoad(merge_facts(good, sources), quarantine_rows(flagged), flagged)
+
+
+def facts_from_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> FactLoad:
+    """The merged fact table (one aggregation) and, lazily, the flagged rows and quarantine."""
+    flagged = flag_staged(staged)
+    return FactLoad(merge_staged(staged, sources), quarantine_rows(flagged), flagged)
 
 
 def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
                      shipped_date_role: bool = False, net_total: bool = False, lines: DataFrame | None = None,
                      orders: DataFrame | None = None) -> FactLoad:
-    flagged = flag_staged(stage_lines(spark, root, star, sources, shipped_date_role, net_total, lines, orders))
-    return facts_from_flagged(flagged, sources)
+    staged = stage_lines(spark, root, star, sources, shipped_date_role, net_total, lines, orders)
+    return facts_from_staged(staged, sources)
 
 
 def load_fact_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import check_table
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
-from starmart.plans.facts import Star, fact_orders_load, facts_from_flagged, flag_staged, latest_orders, merge_facts, \
-    source_lines, stage_lines
+from starmart.plans.facts import Star, facts_from_flagged, facts_from_staged, flag_staged, latest_orders, \
+    merge_facts, source_lines, stage_lines
 from starmart.plans.report import load_report_from
 from starmart.session import scratch_path
 from starmart.sources.extracts import Extracts
@@ -142,8 +142,8 @@ def _run_step(spark: SparkSession, root: str, warehouse: str, build_id: str, ste
         star = Star(*(read_table(spark, warehouse, t, build_id) for t in STEPS[:4]), quarantine=None)
         # The staged rows feed both the fact table and the quarantine: store them once.
         staged_path = build_path(warehouse, build_id, "staged_facts")
-        _write(fact_orders_load(spark, root, star, sources).flagged, staged_path)
-        loaded = facts_from_flagged(spark.read.parquet(staged_path), sources)
+        _write(stage_lines(spark, root, star, sources), staged_path)
+        loaded = facts_from_staged(spark.read.parquet(staged_path), sources)
         table = loaded.table.withColumn("order_year", _year_of_key())
         quarantine = loaded.quarantine
     if quarantine is not None:
