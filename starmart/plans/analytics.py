@@ -1,7 +1,8 @@
 """Queries over the consolidated star and over the fact load's own bookkeeping.
 
-Every query rebuilds the star from the sources with the same operators as the load, so the
-numbers are those the warehouse would publish. Revenue is the gross ``total_price`` unless
+Every query over the star runs on a published warehouse when given its path
+(``warehouse=...``), and otherwise rebuilds the star from the extracts with the same
+operators as the load, so the numbers are those the warehouse would publish. Revenue is the gross ``total_price`` unless
 stated. Aggregations are keyed by dimension or calendar columns and fold map-side; ranks
 over unbounded groups use ``rank_within``; only aggregates of bounded size (a year list, one
 total) are broadcast.
@@ -26,7 +27,14 @@ from starmart.sources.extracts import latest_rows, read_source
 from starmart.spec import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS, SOURCES
 
 
-def _star_and_facts(spark: SparkSession, root: str) -> tuple[Star, DataFrame]:
+def _star_and_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> tuple[Star, DataFrame]:
+    """The star to query: the published tables of ``warehouse`` when given, else the star
+    rebuilt from the extracts under ``root`` with the load's own operators."""
+    if warehouse is not None:
+        from starmart.plans.warehouse import read_table
+
+        dims = [read_table(spark, warehouse, t) for t in ("dim_time", "dim_products", "dim_customers", "dim_suppliers")]
+        return Star(*dims, quarantine=None), read_table(spark, warehouse, "fact_orders")
     star = build_dimensions(spark, root)
     return star, fact_orders_load(spark, root, star).table
 
@@ -39,9 +47,9 @@ def _month(col: str = "order_date_key"):
     return ((F.col(col) / 100).cast("int") % 100).cast("int")
 
 
-def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue_by_category(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, quantity and fact rows per calendar month and product category."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     cal = F.broadcast(star.dim_time.select(F.col("time_key").alias("order_date_key"), "year", "month_of_year"))
     joined = facts.join(star.dim_products.select("product_key", "category_name"), "product_key").join(cal, "order_date_key")
     return joined.groupBy(F.col("year").cast("int").alias("year"), F.col("month_of_year").cast("int").alias("month_of_year"),
@@ -50,18 +58,18 @@ def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("fact_rows"))
 
 
-def weekday_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+def weekday_sales_profile(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, fact rows and orders per weekday name and quarter name of the calendar."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     cal = F.broadcast(star.dim_time.select(F.col("time_key").alias("order_date_key"), "day", "quarter_of_year"))
     return facts.join(cal, "order_date_key").groupBy("day", "quarter_of_year").agg(
         exact_sum("total_price").alias("revenue"), F.count(F.lit(1)).cast("long").alias("fact_rows"),
         F.count_distinct("order_id").cast("long").alias("orders"))
 
 
-def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10, warehouse: str | None = None) -> DataFrame:
     """The ``k`` customers with the highest revenue in each calendar year (ties by customer_id)."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     cal = F.broadcast(star.dim_time.select(F.col("time_key").alias("order_date_key"), F.col("year").cast("int").alias("year")))
     per = facts.join(cal, "order_date_key").groupBy("year", "customer_key").agg(exact_sum("total_price").alias("revenue"))
     per = per.join(star.dim_customers.select("customer_key", "customer_id", "company_name"), "customer_key")
@@ -70,9 +78,9 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10) -> Dat
     return ranked.filter(F.col("rank") <= k).select("year", "rank", "customer_key", "customer_id", "company_name", "revenue")
 
 
-def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+def supplier_revenue_share(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each supplier's revenue, fact rows and share of the total revenue."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     per = facts.groupBy("supplier_key").agg(exact_sum("total_price").alias("revenue"),
                                             F.count(F.lit(1)).cast("long").alias("fact_rows"))
     # The grand total is one number; it reaches the driver and returns as a literal.
@@ -82,17 +90,17 @@ def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return out.select("supplier_key", "supplier_id", "revenue", "fact_rows", share.alias("share"))
 
 
-def shipper_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+def shipper_monthly_volume(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Orders, fact rows and quantity per shipper name and calendar month."""
-    _, facts = _star_and_facts(spark, root)
+    _, facts = _star_and_facts(spark, root, warehouse)
     return facts.groupBy("shipper_company", _year().alias("year"), _month().alias("month_of_year")).agg(
         F.count_distinct("order_id").cast("long").alias("orders"), F.count(F.lit(1)).cast("long").alias("fact_rows"),
         F.sum("quantity").cast("long").alias("quantity"))
 
 
-def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+def customer_order_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per customer: first and last order day, orders, fact rows and revenue."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     per = facts.groupBy("customer_key").agg(
         F.min("order_date_key").alias("first_order_date_key"), F.max("order_date_key").alias("last_order_date_key"),
         F.count_distinct("order_id").cast("long").alias("orders"), F.count(F.lit(1)).cast("long").alias("fact_rows"),
@@ -101,18 +109,18 @@ def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
         "customer_key", "customer_id", "first_order_date_key", "last_order_date_key", "orders", "fact_rows", "revenue")
 
 
-def product_rank_in_category(spark: SparkSession, root: str) -> DataFrame:
+def product_rank_in_category(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every product with sales ranked by revenue within its category (ties share a rank)."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     per = facts.groupBy("product_key").agg(exact_sum("total_price").alias("revenue"))
     per = per.join(star.dim_products.select("product_key", "product_id", "category_name"), "product_key")
     ranked = rank_within(per, ["category_name"], [F.col("revenue").desc()], ["revenue"], ties="rank")
     return ranked.select("product_key", "product_id", "category_name", "revenue", "rank")
 
 
-def year_over_year_revenue(spark: SparkSession, root: str) -> DataFrame:
+def year_over_year_revenue(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Revenue per year beside the previous year's revenue and the growth ratio."""
-    _, facts = _star_and_facts(spark, root)
+    _, facts = _star_and_facts(spark, root, warehouse)
     yearly = facts.groupBy(_year().alias("year")).agg(exact_sum("total_price").alias("revenue"))
     prev = yearly.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("previous_revenue"))
     out = yearly.join(F.broadcast(prev), "year", "left")  # one row per calendar year
@@ -121,29 +129,29 @@ def year_over_year_revenue(spark: SparkSession, root: str) -> DataFrame:
     return out.select("year", "revenue", "previous_revenue", growth.alias("growth"))
 
 
-def running_revenue_by_customer(spark: SparkSession, root: str) -> DataFrame:
+def running_revenue_by_customer(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Daily revenue per customer and its running total over the customer's order days.
 
     A window partition holds one customer's order days: at most one row per calendar day.
     """
-    _, facts = _star_and_facts(spark, root)
+    _, facts = _star_and_facts(spark, root, warehouse)
     daily = facts.groupBy("customer_key", "order_date_key").agg(exact_sum("total_price").alias("day_revenue"))
     w = Window.partitionBy("customer_key").orderBy("order_date_key").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_revenue", F.sum("day_revenue").over(w).cast("decimal(38,4)"))
 
 
-def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Revenue, customers and orders per customer country (null is its own group)."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     joined = facts.join(star.dim_customers.select("customer_key", "country"), "customer_key")
     return joined.groupBy("country").agg(
         F.count_distinct("customer_key").cast("long").alias("customers"),
         F.count_distinct("order_id").cast("long").alias("orders"), exact_sum("total_price").alias("revenue"))
 
 
-def discount_impact_by_year(spark: SparkSession, root: str) -> DataFrame:
+def discount_impact_by_year(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Gross revenue beside revenue net of discount per calendar year."""
-    _, facts = _star_and_facts(spark, root)
+    _, facts = _star_and_facts(spark, root, warehouse)
     net = line_total("unit_price", "quantity", "discount")
     yearly = facts.groupBy(_year().alias("year")).agg(exact_sum("total_price").alias("gross"), exact_sum(net).alias("net"))
     return yearly.withColumn("discount_given", (F.col("gross") - F.col("net")).cast("decimal(38,4)"))
@@ -242,9 +250,9 @@ def fact_drop_audit(spark: SparkSession, root: str, sources: Sequence[str] = SOU
     return t.groupBy("source_db", reason.alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("lines"))
 
 
-def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
+def star_constraint_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every key, reference, not-null and width violation of the star as the load builds it."""
-    star, facts = _star_and_facts(spark, root)
+    star, facts = _star_and_facts(spark, root, warehouse)
     tables = {"dim_time": star.dim_time, "dim_products": star.dim_products, "dim_customers": star.dim_customers,
               "dim_suppliers": star.dim_suppliers, "fact_orders": facts}
     out = None

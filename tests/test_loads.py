@@ -153,3 +153,15 @@ def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
     recon = {r.source_db: r.quarantined_lines for r in analytics.revenue_reconciliation(spark, sf001).collect()}
     assert per_source == {k: v for k, v in recon.items() if v}
     assert summary.filter("table_name = 'src_customers'").count() > 0
+
+
+def test_analytics_over_published_warehouse_equal_rebuilt(spark, star_root, scratch):
+    from starmart.plans import analytics
+
+    wh = os.path.join(scratch, "wh")
+    build_warehouse(spark, star_root, wh)
+    for query in (analytics.monthly_revenue_by_category, analytics.customer_order_history,
+                  analytics.star_constraint_check):
+        published = query(spark, star_root, warehouse=wh)
+        rebuilt = query(spark, star_root)
+        assert published.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(published).count() == 0
