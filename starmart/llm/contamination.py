@@ -108,13 +108,15 @@ def find_passages(texts: list[str | None], items: Items, window: int) -> tuple[l
     order = suffix_array(words, window)
     low, high = search(words, order, items)
     found = np.repeat(np.arange(len(low)), high - low)
+    if not len(found):
+        return counts, passages
     at = order[np.arange(len(found)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)]
     text, start, item, item_start, length = owner[at], place[at], items.item[found], items.start[found], items.lengths[found]
     sort = np.lexsort((start, start - item_start, item, text))
     text, start, item, item_start, length = (x[sort] for x in (text, start, item, item_start, length))
     goes_on = ((text[1:] == text[:-1]) & (item[1:] == item[:-1]) & (start[1:] == start[:-1] + 1)
                & (item_start[1:] == item_start[:-1] + 1))
-    first = np.flatnonzero(np.r_[True, ~goes_on][:len(text)])
+    first = np.flatnonzero(np.r_[True, ~goes_on])
     last = np.r_[first[1:], len(text)] - 1
     for a, b in zip(first.tolist(), last.tolist(), strict=True):
         passages[text[a]].append((items.names[item[a]], int(item_start[a]), int(start[a]), int(start[b] + length[b] - start[a])))

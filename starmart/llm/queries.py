@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, packing, quality, secrets, simhash, token_files
+from starmart.llm import contamination, language, packing, quality, secrets, simhash, suffix_tree, token_files, warc
 from starmart.llm.tokens import tokenizer_file
 from starmart.session import scratch_path
 
@@ -70,3 +70,26 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     known = F.filter("secrets", lambda s: s["order"] < len(kinds))
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    documents = table(spark, root, "documents")
+    learned = language.learn_languages(documents.filter(~held_out("doc_id", 4, 2)), "text", "lang")
+    return language.identify(documents, "text", learned, ["doc_id"]).select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is to a suffix tree learned from six sevenths of them."""
+    out = held_out("doc_id", 7, 2)
+    found = suffix_tree.score_texts(table(spark, root, "documents"), "doc_id", "text", ~out)
+    return found.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC records, index them, and read every page back through the index."""
+    pages = table(spark, root, "pages")
+    captures = warc.write_archives(pages, "page_id", "url", "html", scratch_path(spark, "warc"))
+    index = warc.write_index(captures, scratch_path(spark, "capture-index-files"))
+    found = warc.read_records(warc.look_up(index, pages, "url"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
