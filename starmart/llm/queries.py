@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, language, packing, quality, secrets, simhash, suffix_tree, token_files, warc
+from starmart.llm import contamination, language, neighbours, packing, quality, secrets, simhash, suffix_tree, token_files, warc
 from starmart.llm.tokens import tokenizer_file
 from starmart.session import scratch_path
 
@@ -93,3 +93,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     index = warc.write_index(captures, scratch_path(spark, "capture-index-files"))
     found = warc.read_records(warc.look_up(index, pages, "url"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more; the smallest id of each group is kept."""
+    found = neighbours.near_duplicate_vectors(table(spark, root, "embeddings"), "vec_id", "embedding", threshold=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
