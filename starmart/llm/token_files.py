@@ -132,4 +132,5 @@ def read_tokens(files: DataFrame, keys: Sequence[int] | None = None) -> DataFram
                             pa.array(names, pa.int64()), pa.array(file.starts[run] + row["start"]),
                             pa.array(list(file.read(int(run[0]), int(run[-1]) + 1)), pa.binary())], names=["key", "start", "ids"])
 
-    return files.repartition("file").mapInArrow(read, "key long, start long, ids binary")
+    # A row is small but stands for a whole file: one task each, whatever adaptive execution makes of their size.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, "key long, start long, ids binary")

@@ -9,11 +9,24 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-#: White space with the word after it, without a comma or full stop that ends the word: byte-pair
-#: tokenizers never join tokens over these borders.
-PIECE = re.compile(r"\s*\S*[^\W_](?=[.,]?(?:\s|\Z))|\s*\S+|\s+")
-#: Pieces whose ids a task remembers in each of two generations, about 100 MB in all.
-REMEMBERED = 250_000
+#: White space with the word after it: byte-pair tokenizers never join tokens over these borders.
+PIECE = re.compile(r"\s*\S+|\s+")
+#: Pieces whose ids a task remembers in each of two generations, about 150 MB in all.
+REMEMBERED = 400_000
+
+
+def split_pieces(text: str) -> list[str]:
+    """Cut a text before every space and line break; where white space adjoins, before the whole of it."""
+    if "\0" not in text:
+        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        if " " not in pieces and "\n" not in pieces:
+            return pieces
+    return PIECE.findall(text)
+
+
+def stem(piece: str) -> str:
+    """The piece without a comma or full stop after its last letter or digit, which is a token of its own."""
+    return piece[:-1] if piece[-1:] in (",", ".") and piece[-2:-1].isalnum() else piece
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,27 +51,29 @@ class Encoder:
         """Make the ids of ``pieces`` known; those not met for long are forgotten."""
         if len(self.known) + len(pieces) > REMEMBERED:
             self.older, self.known = self.known, {}
-        new = []
-        for piece in pieces:
-            if (ids := self.older.get(piece)) is None:
-                new.append(piece)
-            else:
-                self.known[piece] = ids
+        for piece in pieces & self.older.keys():
+            self.known[piece] = self.older[piece]
+        stems = {piece: stem(piece) for piece in pieces if piece not in self.known}
+        new = [s for s in {*stems.values(), ",", "."} if s not in self.known]
         for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = array("I", encoded.ids).tobytes()
+        for piece, first in stems.items():
+            if first != piece:
+                self.known[piece] = self.known[first] + self.known[piece[-1]]
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text with ``end`` appended, as little-endian unsigned 32-bit integers; null is an empty text."""
         tail, found = array("I", [end]).tobytes(), []
-        for text in texts:
-            pieces = PIECE.findall(text) if text else []
-            while new := {piece for piece in pieces if piece not in self.known}:  # again if a new generation began
+        for at in range(0, len(texts), 64):
+            split = [split_pieces(text) if text else [] for text in texts[at:at + 64]]
+            while new := {piece for pieces in split for piece in pieces if piece not in self.known}:  # again if a new generation began
                 self.learn(new)
-            found.append(b"".join(map(self.known.__getitem__, pieces)) + tail)
+            found += [b"".join(map(self.known.__getitem__, pieces)) + tail for pieces in split]
         return found
 
 
 @cache
 def encoder(path: str) -> Encoder:
-    """One encoder per file and worker process."""
+    """One encoder per file and worker process, in a single thread: Spark has a task for every core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)

@@ -31,8 +31,8 @@ from starmart.llm.store import create_folder, file_system, fresh_file
 from starmart.session import stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Captures to a block of the index, and bytes of an archive fetched at once where records adjoin.
-BLOCK, FETCH = 1000, 4 << 20
+#: Captures to a block of the index, bytes of an archive fetched at once where records adjoin, and bytes for a task.
+BLOCK, FETCH, SHARE = 1000, 4 << 20, 32 << 20
 
 
 def url_key(url: str | None) -> str:
@@ -226,5 +226,8 @@ def read_records(captures: DataFrame) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()),
                         ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())])
-    ordered = captures.select("file", "at", "size").repartitionByRange("file", "at").sortWithinPartitions("file", "at")
+    captures = stored(captures.select("file", "at", "size"), "wanted-captures")
+    # Rows are small but stand for their records: as many tasks as the archives' bytes need.
+    tasks = 1 + (captures.agg(F.sum("size")).first()[0] or 0) // SHARE
+    ordered = captures.repartitionByRange(tasks, "file", "at").sortWithinPartitions("file", "at")
     return ordered.mapInArrow(read, RECORDS)
