@@ -30,9 +30,8 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     star around its smallest node; the rounds grow with the logarithm of the longest chain. Each round is
     checkpointed. Pairs with a null are left out; a node paired with itself is its own component.
     """
-    pairs = pairs.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    edges = materialize(pairs.filter("a != b").distinct())
-    nodes = pairs.filter("a = b").select("a", "b").distinct()
+    pairs = materialize(pairs.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna().distinct())
+    edges, nodes = pairs.filter("a != b"), pairs.filter("a = b")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
