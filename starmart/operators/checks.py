@@ -45,22 +45,24 @@ def check_foreign_key(df: DataFrame, column: str, dim: DataFrame, dim_key: str,
     return _violations(orphans, table, "foreign_key", column, row_key)
 
 
+def check_rows(df: DataFrame, required: Sequence[str], widths: Mapping[str, int], table: str, row_key: Sequence[str]) -> DataFrame:
+    """Null and width violations of every row, found in one pass: one per row, check and column."""
+    found = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"))) for c in required]
+    found += [F.when(too_wide(c, w), F.struct(F.lit("width").alias("check_name"), F.lit(c).alias("column_name"))) for c, w in widths.items()]
+    if not found:
+        return _empty(df)
+    each = df.select(_row_key(row_key).alias("row_key"), F.explode(F.filter(F.array(*found), lambda v: v.isNotNull())).alias("v"))
+    return each.select(F.lit(table).alias("table_name"), "v.check_name", "v.column_name", "row_key")
+
+
 def check_not_null(df: DataFrame, columns: Sequence[str], table: str, row_key: Sequence[str]) -> DataFrame:
     """One violation per row and required column holding null."""
-    out = None
-    for c in columns:
-        v = _violations(df.filter(F.col(c).isNull()), table, "not_null", c, row_key)
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else _empty(df)
+    return check_rows(df, columns, {}, table, row_key)
 
 
 def check_width(df: DataFrame, widths: Mapping[str, int], table: str, row_key: Sequence[str]) -> DataFrame:
     """One violation per row and text column longer than its width (trailing spaces not counted)."""
-    out = None
-    for c, w in widths.items():
-        v = _violations(df.filter(too_wide(c, w)), table, "width", c, row_key)
-        out = v if out is None else out.unionByName(v)
-    return out if out is not None else _empty(df)
+    return check_rows(df, [], widths, table, row_key)
 
 
 def check_table(df: DataFrame, spec: TableSpec, dims: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -69,8 +71,7 @@ def check_table(df: DataFrame, spec: TableSpec, dims: Mapping[str, DataFrame] |
     parts = [check_unique(df, spec.primary_key, spec.name, row_key)]
     if spec.business_key and spec.business_key != spec.primary_key:
         parts.append(check_unique(df, spec.business_key, spec.name, row_key))
-    parts.append(check_not_null(df, spec.required, spec.name, row_key))
-    parts.append(check_width(df, spec.widths, spec.name, row_key))
+    parts.append(check_rows(df, spec.required, spec.widths, spec.name, row_key))
     for column, dim_name, dim_key in spec.foreign_keys:
         if dims is not None and dim_name in dims:
             parts.append(check_foreign_key(df, column, dims[dim_name], dim_key, spec.name, row_key))

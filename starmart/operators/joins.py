@@ -1,9 +1,8 @@
-"""Join operators of the star load: flattening, lookups and the match split of a merge.
+"""Join operators of the star load: lookups and the match split of a merge.
 
-Only sides whose size is bounded are broadcast: the calendar (one row per day of a fixed
-range) and tables whose row count is checked first by ``bounded_broadcast``. Everything
-that grows with the data is left to Spark's join selection and adaptive execution, which
-also splits skewed partitions of sort-merge joins (a hot product or customer).
+Only the calendar is always broadcast: it has one row per day of a fixed range. Everything
+else is left to Spark's join selection, which broadcasts by size in bytes, and to adaptive
+execution, which also splits skewed partitions of sort-merge joins (a hot product or customer).
 """
 
 from __future__ import annotations
@@ -13,34 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest table we broadcast after checking its size.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it alone.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the table
-    turns out to be large; above the bound the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def flatten(child: DataFrame, parent: DataFrame, on: Sequence[str], columns: Sequence[str] | None = None,
-            broadcast_parent: bool = True) -> DataFrame:
-    """Fold a parent's attributes into each child row (inner: children without a parent drop)."""
-    cols = list(on) + [c for c in (columns or parent.columns) if c not in on]
-    side = parent.select(*cols)
-    if broadcast_parent:
-        side = bounded_broadcast(side)
-    return child.join(side, list(on), "inner")
-
-
-def join_header(detail: DataFrame, header: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach the header row to each detail row (inner equi-join)."""
-    return detail.join(header, list(on), "inner")
-
 
 def lookup(df: DataFrame, table: DataFrame, left_on: Sequence[Column | str], right_on: Sequence[str],
            columns: dict[str, str], how: str = "inner") -> DataFrame:

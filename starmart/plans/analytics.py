@@ -73,8 +73,9 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10, wareho
     cal = F.broadcast(star.dim_time.select(F.col("time_key").alias("order_date_key"), F.col("year").cast("int").alias("year")))
     per = facts.join(cal, "order_date_key").groupBy("year", "customer_key").agg(exact_sum("total_price").alias("revenue"))
     per = per.join(star.dim_customers.select("customer_key", "customer_id", "company_name"), "customer_key")
-    ranked = rank_within(per, ["year"], [F.col("revenue").desc(), F.col("customer_id").asc()], ["revenue", "customer_id"],
-                         ties="row_number")
+    # Spark keeps only the first k rows of a year in every partition before it shuffles them.
+    best = Window.partitionBy("year").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
+    ranked = per.withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= k).select("year", "rank", "customer_key", "customer_id", "company_name", "revenue")
 
 

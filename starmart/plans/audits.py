@@ -294,10 +294,17 @@ def product_extract_changes(spark: SparkSession, root: str) -> DataFrame:
 _DAY_US = 86_400_000_000
 
 
+def _time_of_day(column: str) -> Column:
+    """Microseconds since midnight."""
+    return (F.hour(column) * 60 + F.minute(column)).cast("long") * 60_000_000 + (F.date_part(F.lit("SECOND"), column) * 1_000_000).cast("long")
+
+
 def order_extract_latency(spark: SparkSession, root: str) -> DataFrame:
     """How late order headers reach the extract, per source and order month."""
     raw = read_source(spark, root, "orders", ALL).filter(F.col("order_date").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("extracted_at"))
+    # Days and times of day apart: a difference in microseconds would follow the session's clock changes.
+    delay = (F.datediff("extracted_at", "order_date").cast("long") * _DAY_US
+             + _time_of_day("extracted_at") - _time_of_day("order_date"))
     d = raw.select("source_db", month_start("order_date").alias("order_month"), delay.alias("_d"))
     return d.groupBy("source_db", "order_month").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
@@ -348,8 +355,8 @@ def ingest_source_extracts(spark: SparkSession, root: str, landing: str | None =
         grouped.filter(F.col("failed_column").isNull()).select(*raw.columns) \
             .write.mode("overwrite").partitionBy("source_db").parquet(landed_path)
         grouped.filter(F.col("failed_column").isNotNull()).write.mode("overwrite").parquet(rejected_path)
-        landed = spark.read.parquet(landed_path).groupBy("source_db").agg(F.count(F.lit(1)).alias("landed"))
-        rejected = spark.read.parquet(rejected_path).groupBy("source_db").agg(F.sum("copies").alias("rejected"))
+        landed = spark.read.schema(raw.schema).parquet(landed_path).groupBy("source_db").agg(F.count(F.lit(1)).alias("landed"))
+        rejected = spark.read.schema(grouped.schema).parquet(rejected_path).groupBy("source_db").agg(F.sum("copies").alias("rejected"))
         read = raw.groupBy("source_db").agg(F.count(F.lit(1)).alias("read"))
         zero = F.lit(0).cast("long")
         parts = (

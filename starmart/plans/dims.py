@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_text, normalize_key, outside_smallint, too_wide
-from starmart.operators.joins import bounded_broadcast
 from starmart.operators.merge import merge_with_keys, rank_sources
+from starmart.operators.publish import publish_table
 from starmart.operators.quarantine import REASON, passed, quarantined, with_reason
 from starmart.sources.extracts import latest_rows, one_row_per, read_source
 from starmart.spec import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, SOURCES, TableSpec
@@ -30,6 +30,10 @@ class DimLoad:
     table: DataFrame
     quarantine: DataFrame
 
+    def publish(self, spec: TableSpec, folder: str | None = None) -> DataFrame:
+        """Write, check and return the table (see ``operators.publish``)."""
+        return publish_table(self.table, self.quarantine, spec, folder)
+
 
 # Widths of the customer and supplier attribute columns checked before the merge.
 PARTY_WIDTHS = {
@@ -61,11 +65,10 @@ def products_with_categories(spark: SparkSession, root: str, sources: Sequence[s
     """Each source's latest product rows flattened with that same source's category.
 
     Products with a null category, or one their own source does not have, drop out.
-    Categories do not grow with the data; the broadcast is still behind a size check.
     """
     products = latest_rows(read_source(spark, root, "products", sources), ["source_db", "product_id"])
     categories = one_row_per(read_source(spark, root, "categories", sources), ["source_db", "category_id"])
-    cats = bounded_broadcast(categories.select("source_db", "category_id", "category_name", "description", "picture"))
+    cats = categories.select("source_db", "category_id", "category_name", "description", "picture")
     return products.join(cats, ["source_db", "category_id"], "inner")
 
 
@@ -89,9 +92,9 @@ def dim_products_load(spark: SparkSession, root: str, sources: Sequence[str] = S
     return DimLoad(_conform(table, DIM_PRODUCTS), quarantined(staged, "src_products", F.col("product_id")))
 
 
-def load_dim_products(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidated product dimension with dense surrogate keys; the last source wins the name."""
-    return dim_products_load(spark, root).table
+def load_dim_products(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store and return the consolidated product dimension with dense surrogate keys; the last source wins the name."""
+    return dim_products_load(spark, root).publish(DIM_PRODUCTS, folder)
 
 
 # ---------------------------------------------------------------- customers
@@ -125,9 +128,9 @@ def dim_customers_load(spark: SparkSession, root: str, sources: Sequence[str] =
     return DimLoad(_conform(table, DIM_CUSTOMERS), quarantined(staged, "src_customers", F.col("customer_id")))
 
 
-def load_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidated customer dimension; codes match ignoring case and trailing spaces."""
-    return dim_customers_load(spark, root).table
+def load_dim_customers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store and return the consolidated customer dimension; codes match ignoring case and trailing spaces."""
+    return dim_customers_load(spark, root).publish(DIM_CUSTOMERS, folder)
 
 
 def insert_only_dim_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -159,9 +162,9 @@ def dim_suppliers_load(spark: SparkSession, root: str, sources: Sequence[str] =
     return DimLoad(_conform(table, DIM_SUPPLIERS), quarantined(staged, "src_suppliers", F.col("supplier_id")))
 
 
-def load_dim_suppliers(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidated supplier dimension; ids are stored as decimal text."""
-    return dim_suppliers_load(spark, root).table
+def load_dim_suppliers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store and return the consolidated supplier dimension; ids are stored as decimal text."""
+    return dim_suppliers_load(spark, root).publish(DIM_SUPPLIERS, folder)
 
 
 # ---------------------------------------------------------------- incremental
@@ -178,7 +181,7 @@ def incremental_dim_customers(spark: SparkSession, root: str, cutoff: str = "202
     ts = F.lit(cutoff).cast("timestamp_ntz")
     target = dim_customers_load(spark, root, df=raw.filter(F.col("extracted_at") < ts)).table
     later = raw.filter(F.col("extracted_at") >= ts)
-    return dim_customers_load(spark, root, df=later, target=target).table
+    return dim_customers_load(spark, root, df=later, target=target).publish(DIM_CUSTOMERS)
 
 
 __all__ = [

@@ -30,10 +30,12 @@ from starmart.functions.keys import normalize_key, outside_smallint
 from starmart.functions.money import line_total
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import with_key_count
-from starmart.operators.joins import bounded_broadcast, lookup_dates
+from starmart.operators.joins import lookup_dates
+from starmart.operators.publish import publish_table
 from starmart.operators.merge import RANK, merge_sources, rank_sources
 from starmart.operators.quarantine import first_reason
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
+from starmart.session import stored
 from starmart.sources.extracts import distinct_lines, latest_rows, one_row_per, read_source
 from starmart.spec import FACT_ORDERS, SOURCES
 
@@ -98,9 +100,9 @@ def product_lookup(spark: SparkSession, root: str, star: Star, sources: Sequence
 
 def shipper_lookup(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
     shippers = one_row_per(read_source(spark, root, "shippers", sources), ["source_db", "shipper_id"])
-    return bounded_broadcast(shippers.select(
+    return shippers.select(
         "source_db", F.col("shipper_id").alias("ship_via"), F.col("company_name").alias("shipper_company"),
-        F.col("phone").alias("shipper_phone")))
+        F.col("phone").alias("shipper_phone"))
 
 
 def stage_lines(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
@@ -227,9 +229,17 @@ def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequen
     return facts_from_staged(staged, sources)
 
 
-def load_fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines of both sources through the dimensions into the fact table."""
-    return fact_orders_load(spark, root, build_dimensions(spark, root)).table
+def load_fact_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load order lines of both sources through the dimensions; store the facts by order year, check and return them.
+
+    The staged rows are stored once and feed both the facts and the quarantine.
+    """
+    star = build_dimensions(spark, root)
+    load = facts_from_staged(stored(stage_lines(spark, root, star), "staged-facts"))
+    dims = {"dim_time": star.dim_time, "dim_products": star.dim_products, "dim_customers": star.dim_customers,
+            "dim_suppliers": star.dim_suppliers}
+    by_year = load.table.withColumn("order_year", (F.col("order_date_key") / 10000).cast("int"))
+    return publish_table(by_year, load.quarantine, FACT_ORDERS, folder, dims, ["order_year"])
 
 
 def fact_orders_with_shipped_date(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import normalize_key, outside_smallint, phone_digits, squash_name
+from starmart.operators.components import connected_components
 from starmart.plans.facts import build_dimensions, fact_orders_load
-from starmart.session import materialize
 from starmart.sources.extracts import distinct_lines, latest_rows, one_row_per, read_source
 
 ALL = None
@@ -101,26 +101,15 @@ def customer_links(spark: SparkSession, root: str) -> DataFrame:
 def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Cluster customer codes transitively linked by phone or by name and postal code.
 
-    Each round gives every link the smallest label among its codes and every code the
-    smallest label among its links; labels start as the codes themselves, so at the fixed
-    point each code carries the smallest code of its component. Labels only decrease, so the
-    loop ends; each round is checkpointed to keep the lineage short.
+    Codes and links are the nodes of one graph; codes sort before links, so the smallest node of
+    a component is its smallest code.
     """
     raw = read_source(spark, root, "customers", ALL).filter(F.col("customer_id").isNotNull())
     codes = raw.select(normalize_key("customer_id").alias("code")).distinct()
-    links = materialize(customer_links(spark, root))
-    labels = materialize(codes.select("code", F.col("code").alias("label")))
-    while True:
-        link_label = links.join(labels, "code").groupBy("link").agg(F.min("label").alias("ll"))
-        proposed = links.join(link_label, "link").groupBy("code").agg(F.min("ll").alias("pl"))
-        new = labels.join(proposed, "code", "left").select(
-            "code", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("_changed"))
-        new = materialize(new)
-        changed = new.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    links = customer_links(spark, root).select(F.concat(F.lit("c:"), "code").alias("node"), "link")
+    found = connected_components(links, "node", "link").filter(F.col("node").startswith("c:")).select(
+        F.substring("node", 3, 1 << 30).alias("code"), F.substring("component", 3, 1 << 30).alias("component"))
+    labels = codes.join(found, "code", "left").select("code", F.coalesce("component", "code").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("code").alias("customer_id"), F.col("label").alias("cluster_id"),
                                               F.col("cluster_size").cast("long"))
@@ -212,7 +201,7 @@ def anomalous_order_lines(spark: SparkSession, root: str, threshold: float = 5.0
     stats = med.join(dev, ["source_db", "product_id"]).join(listed, ["source_db", "product_id"], "left")
     t = lines.join(stats, ["source_db", "product_id"], "left")
     qz = F.abs(F.col("quantity") - F.col("_qmed")) / F.greatest(F.col("_qmad").cast("double") * 1.4826, F.lit(1.0))
-    ratio = F.col("unit_price").cast("double") / F.col("list_price").cast("double")
+    ratio = F.try_divide(F.col("unit_price").cast("double"), F.col("list_price").cast("double"))
     pz = F.abs(F.log(ratio)) / F.lit(0.05)
     dz = F.abs(F.col("discount").cast("double") - F.col("_dmed")) / F.lit(0.05)
     score = F.greatest(qz, F.coalesce(pz, F.lit(0.0)), dz)

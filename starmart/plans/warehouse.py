@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import check_table
+from starmart.operators.publish import StarCheckFailed
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
 from starmart.plans.facts import Star, facts_from_flagged, facts_from_staged, flag_staged, latest_orders, \
     merge_facts, source_lines, stage_lines
@@ -40,15 +41,6 @@ STEPS = ("dim_time", "dim_products", "dim_customers", "dim_suppliers", "fact_ord
 STAR = (DIM_TIME, DIM_PRODUCTS, DIM_CUSTOMERS, DIM_SUPPLIERS, FACT_ORDERS)
 
 
-class StarCheckFailed(RuntimeError):
-    """The built star broke a key, reference, not-null or width rule; nothing was published."""
-
-    def __init__(self, violations: int, sample: list):
-        super().__init__(f"{violations} constraint violations, e.g. {sample}")
-        self.violations = violations
-        self.sample = sample
-
-
 class BuildStopped(RuntimeError):
     """A build was asked to stop after a step; it can be resumed."""
 

@@ -2,8 +2,8 @@
 
 Intermediate data (checkpoints that cut lineage, scratch sinks of one-off jobs) must live in
 shared storage that every executor can reach. The cluster names that folder in
-``spark.checkpoint.dir``; we read it from the session and only fall back to a folder under
-``spark.sql.warehouse.dir`` when nothing is configured.
+``spark.checkpoint.dir``; it is read from the session, and a session
+without it is refused.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, configuring one only when none is set."""
+    """Return the shared checkpoint folder; raises ValueError when none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

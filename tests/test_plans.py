@@ -13,9 +13,15 @@ import pytest
 from starmart.plans import analytics, audits, dims, facts, learn
 from starmart.sources.extracts import read_source
 
+
+
+def fact_table(spark, root):
+    return facts.fact_orders_load(spark, root, facts.build_dimensions(spark, root)).table
+
+
 PLANNED = {
-    "load_fact_orders": facts.load_fact_orders,
-    "load_dim_customers": dims.load_dim_customers,
+    "fact_orders_load": fact_table,
+    "dim_customers_load": lambda spark, root: dims.dim_customers_load(spark, root).table,
     "monthly_revenue_by_category": analytics.monthly_revenue_by_category,
     "top_customers_by_revenue": analytics.top_customers_by_revenue,
     "product_rank_in_category": analytics.product_rank_in_category,
@@ -59,6 +65,6 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
 
 
 def test_calendar_is_broadcast_in_the_fact_load(spark, sf0001):
-    text = _plan(facts.load_fact_orders(spark, sf0001))
+    text = _plan(fact_table(spark, sf0001))
     assert text.count("BroadcastHashJoin") >= 2
     assert os.path.isdir(sf0001)
