@@ -262,11 +262,14 @@ def price_drift(spark: SparkSession, root: str) -> DataFrame:
     listed = latest_rows(read_source(spark, root, "products", ALL).select(
         "source_db", "product_id", "unit_price", "extracted_at"), ["source_db", "product_id"]).select(
         "source_db", "product_id", F.col("unit_price").alias("_list"))
-    joined = lines.join(listed, ["source_db", "product_id"], "inner")
+    # One row per price before the join, so that a product on many lines is no more work than others.
+    prices = lines.groupBy("source_db", "product_id", "unit_price").agg(F.count(F.lit(1)).alias("_n"))
+    joined = prices.join(listed, ["source_db", "product_id"], "inner")
+    none = F.lit(0).cast("long")
     return joined.groupBy("source_db", "product_id").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.count_if(F.col("unit_price") < F.col("_list")).cast("long").alias("below_list"),
-        F.count_if(F.col("unit_price") > F.col("_list")).cast("long").alias("above_list"),
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(F.col("unit_price") < F.col("_list"), F.col("_n")).otherwise(none)).alias("below_list"),
+        F.sum(F.when(F.col("unit_price") > F.col("_list"), F.col("_n")).otherwise(none)).alias("above_list"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
     )

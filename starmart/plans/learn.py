@@ -196,8 +196,10 @@ def anomalous_order_lines(spark: SparkSession, root: str, threshold: float = 5.0
         F.percentile_approx("quantity", 0.5, 1000).alias("_qmed"),
         F.percentile_approx(F.col("discount").cast("double"), 0.5, 1000).alias("_dmed"),
         F.count(F.lit(1)).alias("_n"))
-    dev = lines.join(med, ["source_db", "product_id"]).groupBy("source_db", "product_id").agg(
-        F.percentile_approx(F.abs(F.col("quantity") - F.col("_qmed")), 0.5, 1000).alias("_qmad"))
+    # One row per quantity before the join, so that a product on many lines is no more work than others.
+    quantities = lines.groupBy("source_db", "product_id", "quantity").agg(F.count(F.lit(1)).alias("_times"))
+    dev = quantities.join(med, ["source_db", "product_id"]).groupBy("source_db", "product_id").agg(
+        F.percentile(F.abs(F.col("quantity") - F.col("_qmed")), 0.5, F.col("_times")).alias("_qmad"))
     stats = med.join(dev, ["source_db", "product_id"]).join(listed, ["source_db", "product_id"], "left")
     t = lines.join(stats, ["source_db", "product_id"], "left")
     qz = F.abs(F.col("quantity") - F.col("_qmed")) / F.greatest(F.col("_qmad").cast("double") * 1.4826, F.lit(1.0))

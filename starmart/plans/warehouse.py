@@ -6,6 +6,7 @@ Layout under a warehouse root (any Hadoop-compatible path):
   order year, the quarantine table by the step that set rows aside;
 * ``builds/<build_id>/fact_years``  which build holds each order year of the fact table, so
   an incremental load rewrites only the years it touches and shares the others;
+* ``_started``    one row per build: its extracts, their latest time and the sources;
 * ``_steps``      one row per finished step of a build (appended after its table committed);
 * ``_published``  one row per published build (appended after every check passed).
 
@@ -19,6 +20,7 @@ partial files of an interrupted write never survive.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -26,15 +28,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import normalize_key
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import check_table
 from starmart.operators.publish import StarCheckFailed
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
-from starmart.plans.facts import Star, facts_from_flagged, facts_from_staged, flag_staged, latest_orders, \
-    merge_facts, source_lines, stage_lines
+from starmart.plans.facts import Star, facts_from_staged, latest_orders, product_lookup, stage_lines
 from starmart.plans.report import load_report_from
 from starmart.session import scratch_path
-from starmart.sources.extracts import Extracts
+from starmart.sources.extracts import Extracts, read_source
 from starmart.spec import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS, SOURCES, SPECS
 
 STEPS = ("dim_time", "dim_products", "dim_customers", "dim_suppliers", "fact_orders")
@@ -78,16 +80,27 @@ def published_build(spark: SparkSession, warehouse: str) -> str | None:
     return row["build_id"] if row else None
 
 
-def unfinished_build(spark: SparkSession, warehouse: str) -> str | None:
-    """The latest build with recorded steps that was never published."""
-    steps = _read_or_none(spark, f"{warehouse.rstrip('/')}/_steps")
-    if steps is None:
+def _start_build(spark: SparkSession, warehouse: str, inputs: str) -> str:
+    """Record a new build of the given inputs and return its id."""
+    build_id = uuid.uuid4().hex
+    _append_marker(spark, f"{warehouse.rstrip('/')}/_started", build_id, inputs)
+    return build_id
+
+
+def _inputs(root: str, as_of: str | None, sources: Sequence[str]) -> str:
+    return json.dumps([str(root).rstrip("/"), as_of, list(sources)])
+
+
+def unfinished_build(spark: SparkSession, warehouse: str, inputs: str) -> str | None:
+    """The latest build of the same inputs, if it was started after the last published build."""
+    started = _read_or_none(spark, f"{warehouse.rstrip('/')}/_started")
+    if started is None:
         return None
-    pub = _read_or_none(spark, f"{warehouse.rstrip('/')}/_published")
-    pending = steps
-    if pub is not None:
-        pending = steps.join(pub.select("build_id").distinct(), "build_id", "left_anti")
-    row = pending.groupBy("build_id").agg(F.max("at").alias("at")).orderBy(F.col("at").desc()).first()
+    pending = started.filter(F.col("step") == inputs)
+    published = _read_or_none(spark, f"{warehouse.rstrip('/')}/_published")
+    if published is not None:
+        pending = pending.filter(F.col("at") > F.lit(published.agg(F.max("at")).first()[0]))
+    row = pending.orderBy(F.col("at").desc()).select("build_id").first()
     return row["build_id"] if row else None
 
 
@@ -200,37 +213,65 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
     ``as_of`` rebuilds from the rows extracted before that time only.
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    if as_of is not None:
-        root = Extracts(root, before=as_of)
-    return _run_build(spark, root, warehouse, uuid.uuid4().hex, sources, until)
+    build_id = _start_build(spark, warehouse, _inputs(root, as_of, sources))
+    return _run_build(spark, _as_of(root, as_of), warehouse, build_id, sources, until)
+
+
+def _as_of(root: str, as_of: str | None) -> str:
+    return root if as_of is None else Extracts(root, before=as_of)
 
 
 def resume_warehouse_build(spark: SparkSession, root: str, warehouse: str | None = None,
-                           sources: Sequence[str] = SOURCES) -> DataFrame:
-    """Finish the latest unpublished build under ``warehouse`` (or start one), then publish.
+                           sources: Sequence[str] = SOURCES, as_of: str | None = None) -> DataFrame:
+    """Finish the latest unpublished build of the same inputs under ``warehouse`` (or start one), then publish.
 
     Finished steps are reused as stored; unfinished ones are redone from scratch, so the
     published star equals that of an uninterrupted build, surrogate keys included.
     """
     warehouse = warehouse or scratch_path(spark, "warehouse")
-    build_id = unfinished_build(spark, warehouse) or uuid.uuid4().hex
-    return _run_build(spark, root, warehouse, build_id, sources, None)
+    inputs = _inputs(root, as_of, sources)
+    build_id = unfinished_build(spark, warehouse, inputs) or _start_build(spark, warehouse, inputs)
+    return _run_build(spark, _as_of(root, as_of), warehouse, build_id, sources, None)
 
 
 def published_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_table(spark, warehouse, "quarantine")
 
 
+def _touched_years(spark: SparkSession, root: str, warehouse: str, base: str, star: Star, since: str,
+                   sources: Sequence[str]) -> list[int]:
+    """Order years whose facts can differ since the build ``base``.
+
+    These are the years of orders with a new line or header, a product that is now listed otherwise, or a
+    new customer; of an order that moved to another day, both years.
+    """
+    window = Extracts(root, since=since)
+    order = ["source_db", "order_id"]
+    headers = read_source(spark, root, "orders", sources).select(*order, "order_date", normalize_key("customer_id").alias("customer_id"))
+    earlier = Star(*(read_table(spark, warehouse, t, base) for t in STEPS[:4]), quarantine=None)
+    then = product_lookup(spark, Extracts(root, before=since), earlier, sources)
+    now = product_lookup(spark, root, star, sources)
+    products = now.exceptAll(then).unionByName(then.exceptAll(now)).select("source_db", "product_id").distinct()
+    customers = star.dim_customers.join(earlier.dim_customers, "customer_id", "left_anti").select("customer_id")
+    lines = read_source(spark, root, "order_details", sources)
+    changed = (read_source(spark, window, "order_details", sources).select(*order)
+               .unionByName(read_source(spark, window, "orders", sources).select(*order))
+               .unionByName(lines.join(products, ["source_db", "product_id"], "left_semi").select(*order))
+               .unionByName(headers.join(customers, "customer_id", "left_semi").select(*order)))
+    years = headers.join(changed.distinct(), order, "left_semi").select(F.year("order_date").alias("y")).distinct()
+    return sorted(r["y"] for r in years.filter("y IS NOT NULL").collect())
+
+
 def incremental_warehouse_load(spark: SparkSession, root: str, warehouse: str, since: str,
                                sources: Sequence[str] = SOURCES) -> DataFrame:
     """Load the rows extracted at or after ``since`` into the published warehouse.
 
     Dimensions take the window's latest rows as ``MERGE`` does: existing members keep their
     surrogate key and every value but the update column, new members are numbered on. The
-    window's order lines are staged against the latest headers and products of all
-    extracts, quarantined by the same rules, and merged into the existing facts of the
-    order years they touch; only those years are written, the others stay where they are
-    and the new build points at them. The build is checked and published like a full one.
+    facts of the order years that the window touches are loaded anew from all extracts, so
+    that late headers and keys repeated across windows end as in a full load; the other
+    years stay where they are and the new build points at them. The build is checked and
+    published like a full one.
     Returns the report of the window's source rows beside the published counts.
     """
     base = published_build(spark, warehouse)
@@ -247,18 +288,13 @@ def incremental_warehouse_load(spark: SparkSession, root: str, warehouse: str, s
         _write(loaded.table, build_path(warehouse, build_id, step))
     star = Star(*(read_table(spark, warehouse, t, build_id) for t in STEPS[:4]), quarantine=None)
 
+    touched = _touched_years(spark, root, warehouse, base, star, since, sources)
+    headers = latest_orders(spark, root, sources).filter(F.year("order_date").isin(touched))
     staged_path = build_path(warehouse, build_id, "staged_facts")
-    lines = source_lines(spark, window, sources)
-    headers = latest_orders(spark, root, sources)
-    _write(flag_staged(stage_lines(spark, root, star, sources, lines=lines, orders=headers)), staged_path)
-    flagged = spark.read.parquet(staged_path)
-    loaded = facts_from_flagged(flagged, sources)
-    # One row per calendar year the window's staged lines fall in.
-    touched = sorted(int(r["y"]) for r in flagged.select(_year_of_key().alias("y")).distinct().collect())
-    existing = read_table(spark, warehouse, "fact_orders", base).filter(_year_of_key().isin(touched))
-    merged = merge_facts(flagged.filter(F.col("_reason").isNull()).drop("_reason"), sources, target=existing)
+    _write(stage_lines(spark, root, star, sources, orders=headers), staged_path)
+    loaded = facts_from_staged(spark.read.parquet(staged_path), sources)
     _write(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step=fact_orders")
-    _write(merged.withColumn("order_year", _year_of_key()), build_path(warehouse, build_id, "fact_orders"),
+    _write(loaded.table.withColumn("order_year", _year_of_key()), build_path(warehouse, build_id, "fact_orders"),
            ("order_year",))
     inherited = {y: holder for y, holder in fact_years(spark, warehouse, base) if y not in touched}
     _record_fact_years(spark, warehouse, build_id, inherited)

@@ -88,6 +88,13 @@ class _CustomerUpsert:
         row = commits.agg(F.max("batch_id").alias("b")).first()
         return None if row is None or row["b"] is None else int(row["b"])
 
+    def batches(self, before: int) -> list[int]:
+        """The finished batches before ``before``, ascending."""
+        commits = self._read(f"{self.work}/_commits")
+        if commits is None:
+            return []
+        return sorted(r["batch_id"] for r in commits.filter(F.col("batch_id") < before).distinct().collect())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.committed(before=batch_id)
         rows = batch.filter(F.col("source_db").isin(list(self.sources))).withColumn(
@@ -102,15 +109,15 @@ class _CustomerUpsert:
         good = rank_sources(passed(stage_customers(self.spark, "", self.sources, df=state)), self.sources)
         merged = merge_sources(good.select("customer_id", "_source_rank", *_CUSTOMER_VALUES), ["customer_id"],
                                ["company_name"])
-        if prev is not None:
-            old = self.spark.read.parquet(f"{self.work}/dim/v={prev}").select("customer_id", "customer_key")
-            keyed_old = merged.join(old, "customer_id", "inner")
-            fresh = merged.join(old, "customer_id", "left_anti")
-            start = max_key(old, "customer_key")
-        else:
-            keyed_old, fresh, start = None, merged, 0
-        keyed_new = assign_keys(fresh, "customer_key", [FIRST_RANK, "customer_id"], start=start)
-        dim = keyed_new if keyed_old is None else keyed_old.unionByName(keyed_new)
+        # Keys are only ever added: a customer set aside for a while finds its own again.
+        earlier = self.spark.read.schema("customer_id string, customer_key long")
+        given = [f"{self.work}/keys/v={b}" for b in self.batches(before=batch_id)]
+        old = earlier.parquet(*given) if given else self.spark.createDataFrame([], "customer_id string, customer_key long")
+        fresh = merged.select("customer_id", FIRST_RANK).join(old, "customer_id", "left_anti")
+        new = assign_keys(fresh, "customer_key", [FIRST_RANK, "customer_id"], start=max_key(old, "customer_key"))
+        new_path = f"{self.work}/keys/v={batch_id}"
+        new.select("customer_id", "customer_key").write.mode("overwrite").parquet(new_path)
+        dim = merged.join(earlier.parquet(*given, new_path), "customer_id")
         _conform(dim.drop(FIRST_RANK), DIM_CUSTOMERS).write.mode("overwrite").parquet(f"{self.work}/dim/v={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.work}/_commits")
 

@@ -8,8 +8,10 @@ import os
 from pyspark.sql import functions as F
 
 from starmart.plans import approx, dims, learn
+from starmart.spec import SOURCE_SCHEMAS
 from starmart.streaming import streams
 from tests.oracle import duckdb_rows
+from tests.sources import d
 
 
 def test_distinct_customers_within_five_percent(spark, sf001):
@@ -118,6 +120,22 @@ def test_stream_customer_upsert_equals_batch(spark, sf0001, scratch):
     assert tuple(k) == (1, up.count(), up.count())
 
 
+def test_customer_keeps_its_key_after_an_absence(spark, scratch):
+    handler = streams._CustomerUpsert(spark, os.path.join(scratch, "keys"))
+    schema = SOURCE_SCHEMAS["customers"]
+
+    def arrive(batch, day, **names):
+        rows = [{"customer_id": c, "source_db": "oltp1", "company_name": n, "extracted_at": d(f"2025-01-0{day} 00:00:00")}
+                for c, n in names.items()]
+        handler(spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema), batch)
+        return {r.customer_id: r.customer_key for r in handler.current().collect()}
+
+    assert arrive(0, 1, A="Alpha", B="Beta") == {"A": 1, "B": 2}
+    assert arrive(1, 2, B="B" * 500) == {"A": 1}  # too wide to store, so set aside
+    assert arrive(2, 3, D="Delta") == {"A": 1, "D": 3}
+    assert arrive(3, 4, B="Beta") == {"A": 1, "B": 2, "D": 3}
+
+
 def test_time_arithmetic_ignores_session_time_zone(spark, sf0001):
     from starmart.plans import audits
     from starmart.streaming.orders import daily_order_counts

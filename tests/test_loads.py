@@ -11,7 +11,7 @@ from starmart.plans import dims, facts, report
 from starmart.plans.warehouse import (
     BuildStopped, StarCheckFailed, build_warehouse, published_build, read_table, resume_warehouse_build,
 )
-from tests.sources import money, small_star_sources, write_sources
+from tests.sources import d, money, small_star_sources, write_sources
 
 
 @pytest.fixture()
@@ -144,6 +144,47 @@ def test_incremental_load_rewrites_only_touched_years(spark, sf0001, scratch):
     assert after.count() >= base_facts.count()
 
 
+def _facts(spark, warehouse):
+    """Facts by business keys: numbers of late members differ between builds."""
+    facts = read_table(spark, warehouse, "fact_orders")
+    for dim in ("product", "customer"):
+        table = read_table(spark, warehouse, f"dim_{dim}s").select(f"{dim}_key", f"{dim}_id")
+        facts = facts.join(table, f"{dim}_key")
+    return sorted(tuple(r) for r in facts.select("product_id", "customer_id", "order_date_key", "order_id", "total_price").collect())
+
+
+def test_incremental_load_takes_late_headers_and_repeats_as_a_full_load(spark, scratch):
+    from starmart.plans.warehouse import incremental_warehouse_load
+
+    tables, later = small_star_sources(), d("2025-01-05 00:00:00")
+    next(o for o in tables["orders"] if o["order_id"] == 11)["extracted_at"] = later  # its line came before
+    again = next(o for o in tables["orders"] if o["order_id"] == 10)
+    line = next(x for x in tables["order_details"] if x["order_id"] == 10)
+    tables["orders"].append(again | {"order_id": 15, "extracted_at": later})  # repeats the fact key of order 10
+    tables["order_details"].append(line | {"order_id": 15, "extracted_at": later})
+    root = write_sources(spark, os.path.join(scratch, "src"), tables)
+    full, wh, cutoff = os.path.join(scratch, "full"), os.path.join(scratch, "wh"), "2025-01-03 00:00:00"
+    build_warehouse(spark, root, full)
+    build_warehouse(spark, root, wh, as_of=cutoff)
+    before = _facts(spark, wh)
+    incremental_warehouse_load(spark, root, wh, since=cutoff)
+    assert _facts(spark, wh) == _facts(spark, full) != before
+
+
+def test_resume_finishes_only_a_build_of_the_same_extracts(spark, scratch):
+    tables = small_star_sources()
+    tables["order_details"][0]["extracted_at"] = d("2025-01-05 00:00:00")
+    root = write_sources(spark, os.path.join(scratch, "src"), tables)
+    clean, wh, cutoff = os.path.join(scratch, "clean"), os.path.join(scratch, "wh"), "2025-01-03 00:00:00"
+    build_warehouse(spark, root, clean, as_of=cutoff)
+    with pytest.raises(BuildStopped):
+        build_warehouse(spark, root, wh, until="dim_customers", as_of=cutoff)
+    resume_warehouse_build(spark, root, wh, as_of=cutoff)
+    assert _facts(spark, wh) == _facts(spark, clean)
+    resume_warehouse_build(spark, root, wh)
+    assert len(_facts(spark, wh)) != len(_facts(spark, clean))
+
+
 def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
     from starmart.plans import analytics
 
