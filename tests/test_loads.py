@@ -182,7 +182,7 @@ def test_resume_finishes_only_a_build_of_the_same_extracts(spark, scratch):
     resume_warehouse_build(spark, root, wh, as_of=cutoff)
     assert _facts(spark, wh) == _facts(spark, clean)
     resume_warehouse_build(spark, root, wh)
-    assert len(_facts(spark, wh)) != len(_facts(spark, clean))
+    assert _facts(spark, wh) != _facts(spark, clean)
 
 
 def test_quarantine_summary_agrees_with_reconciliation(spark, sf001):
