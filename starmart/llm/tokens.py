@@ -7,12 +7,15 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: White space with the word after it: byte-pair tokenizers never join tokens over these borders.
 PIECE = re.compile(r"\s*\S+|\s+")
 #: Pieces whose ids a task remembers in each of two generations, about 150 MB in all.
 REMEMBERED = 400_000
+#: A control character that tokenizers keep apart from letters: it divides words that are encoded as one text.
+DIVIDER = "\x01"
 
 
 def split_pieces(text: str) -> list[str]:
@@ -46,6 +49,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
 
     def learn(self, pieces: set[str]) -> None:
         """Make the ids of ``pieces`` known; those not met for long are forgotten."""
@@ -53,20 +57,35 @@ class Encoder:
             self.older, self.known = self.known, {}
         for piece in pieces & self.older.keys():
             self.known[piece] = self.older[piece]
-        stems = {piece: stem(piece) for piece in pieces if piece not in self.known}
-        new = [s for s in {*stems.values(), ",", "."} if s not in self.known]
-        for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        stems = {piece: stem(piece) for piece in pieces.difference(self.known)}
+        new = {*stems.values(), ",", "."}.difference(self.known)
+        words = [s for s in new if s[s[:1] == " ":].isalpha()] if len(self.divider) == 1 else []
+        for at in range(0, len(words), 256):
+            self.learn_words(words[at:at + 256])
+        others = list(new.difference(self.known))
+        for piece, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[piece] = array("I", encoded.ids).tobytes()
         for piece, first in stems.items():
             if first != piece:
                 self.known[piece] = self.known[first] + self.known[piece[-1]]
 
+    def learn_words(self, words: list[str]) -> None:
+        """Encode words of letters alone as one text, which costs half as much, and cut its ids at the dividers."""
+        text = DIVIDER.join(words) + DIVIDER
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(ids == self.divider[0])
+        if len(ends) == len(words):  # else a letter unknown to the tokenizer took a divider in
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, (4 * ends).tolist(), strict=True):
+                self.known[word] = data[start:end]
+                start = end + 4
+
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text with ``end`` appended, as little-endian unsigned 32-bit integers; null is an empty text."""
         tail, found = array("I", [end]).tobytes(), []
         for at in range(0, len(texts), 64):
             split = [split_pieces(text) if text else [] for text in texts[at:at + 64]]
-            while new := {piece for pieces in split for piece in pieces if piece not in self.known}:  # again if a new generation began
+            while new := set().union(*split).difference(self.known):  # again if a new generation began
                 self.learn(new)
             found += [b"".join(map(self.known.__getitem__, pieces)) + tail for pieces in split]
         return found
