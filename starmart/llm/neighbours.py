@@ -1,17 +1,17 @@
-"""Near-duplicate vectors by neighbour descent.
+"""Near-duplicate vectors by locality-sensitive hashing.
 
-A first graph links each vector with the best of those that stand next to it when all are sorted by
-random-hyperplane signatures. Each round of descent compares the neighbours of every vector with each
-other and lets them improve their lists. Vectors whose links reach the threshold form groups. A list of
-fixed length is soon full in a dense group, so lists are then enlarged to the whole group and all its
-links counted exactly, in blocks. An audit compares a few vectors with all others; where links are
-missing, lists grow and the descent goes on.
+Random hyperplanes deal the vectors into buckets, in several independent tables. Two vectors fall on the
+same side of a hyperplane with a probability that depends on their angle only, so the number of tables
+follows from the size of the input and the share of pairs at the threshold that may be missed, whatever
+the other vectors are. In each bucket all vectors are compared, large buckets in blocks. Vectors linked
+that way form groups, and the links within each group are counted exactly, in blocks too.
 
 Equal vectors are one node with a weight, however many they are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +23,8 @@ from starmart.llm.batches import whole_groups
 from starmart.operators.components import connected_components
 from starmart.session import stored
 
-#: Rows compared at once: in the first graph, around one vector, and in a block of a group.
-NEARBY, AROUND, BLOCK = 256, 32, 512
-PAIRS = "id long, other long, cosine double"
+#: Vectors in a usual bucket, and in a block of a bucket or group.
+BUCKET, BLOCK = 512, 1024
 
 
 def units(column: pa.Array) -> np.ndarray:
@@ -34,139 +33,121 @@ def units(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def best_of(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` best different neighbours of every id."""
-    order = np.lexsort((others, -cosines, ids))
-    ids, others, cosines = ids[order], others[order], cosines[order]
-    new = np.r_[True, (ids[1:] != ids[:-1]) | (others[1:] != others[:-1])][:len(ids)]
-    ids, others, cosines = ids[new], others[new], cosines[new]
-    first = np.r_[True, ids[1:] != ids[:-1]][:len(ids)]
-    place = np.arange(len(ids)) - np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-    kept = place < k
-    return pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(others[kept]), pa.array(cosines[kept])], names=["id", "other", "cosine"])
+def plan_tables(n: int, threshold: float, missed: float) -> tuple[int, int]:
+    """Hyperplanes a table and tables, so that of the pairs at ``threshold`` at most a share ``missed`` never meet.
 
+    Up to ``BUCKET`` vectors are one bucket, where nothing is missed.
+    """
+    planes = max(0, math.ceil(math.log2(max(n, 1) / BUCKET)))
+    meet = (1 - math.acos(threshold) / math.pi) ** planes
+    return planes, 1 if meet == 1 else math.ceil(math.log(missed) / math.log1p(-meet))
 
-def best_neighbours(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best neighbours of each id over all ``pairs``, a row each."""
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["id"]):
-            yield best_of(*(table.column(c).to_numpy() for c in ("id", "other", "cosine")), k)
 
-    return pairs.repartition("id").sortWithinPartitions("id").mapInArrow(best, PAIRS)
+def buckets(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
+    """The bucket of every vector in each table, a column a table."""
+    normals = np.random.default_rng(0).normal(size=(vectors.shape[1], tables * planes))
+    sides = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
+    return sides @ (1 << np.arange(planes)) + (np.arange(tables) << planes)
 
 
-def sorted_neighbours(nodes: DataFrame, k: int, tables: int, seed: int) -> DataFrame:
-    """First candidates: the best of the vectors next to each in ``tables`` random orders."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors = units(batch.column(1))
-            for table in range(tables):
-                planes = np.random.default_rng([seed, table]).normal(size=(vectors.shape[1], 48))
-                signature = (vectors @ planes > 0) @ (1 << np.arange(48)[::-1])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(vectors), table)), pa.array(signature), *batch.columns[:2]],
-                                                 names=["table", "signature", "id", "vector"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_buckets(nodes: DataFrame, planes: int, tables: int) -> DataFrame:
+    """A row (group, id, n, vector) for each node and table."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, NEARBY):
-                part = batch.slice(max(0, min(at, batch.num_rows - NEARBY)), NEARBY)
-                ids, vectors = part.column(0).to_numpy(), units(part.column(1))
-                cosines = vectors @ vectors.T
-                np.fill_diagonal(cosines, -2)
-                best = np.argsort(-cosines, axis=1)[:, :min(k, len(ids) - 1)]
-                rows = np.repeat(np.arange(len(ids)), best.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(ids[best.ravel()]), pa.array(cosines[rows, best.ravel()])],
-                                                 names=["id", "other", "cosine"])
-
-    signed = nodes.select("id", "vector").mapInArrow(sign, "table long, signature long, id long, vector array<float>")
-    placed = signed.repartitionByRange("table", "signature", "id").sortWithinPartitions("table", "signature", "id")
-    return placed.select("id", "vector").mapInArrow(compare, PAIRS)
-
-
-def descend(nodes: DataFrame, graph: DataFrame, k: int) -> DataFrame:
-    """Pairs that improve a neighbour list, from comparing the neighbours around every vector."""
-    edges = graph.select("id", "other")
-    around = edges.union(edges.select("other", "id")).distinct().toDF("centre", "id")
-    worst = graph.groupBy("id").agg(F.min("cosine").alias("worst"))
-    members = (around.join(nodes.select("id", "vector").join(worst, "id"), "id")
-               .repartition("centre").sortWithinPartitions("centre", F.xxhash64("id")))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 5000):
-                part = batch.slice(start, 5000)
-                centre, ids, worst = (part.column(c).to_numpy() for c in (0, 1, 3))
-                first = np.r_[True, centre[1:] != centre[:-1]]
-                place = np.arange(len(ids)) - np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-                group = np.cumsum(place % AROUND == 0) - 1  # a vector with many neighbours has them compared in parts
-                padded = np.zeros((group[-1] + 1, AROUND, len(part.column(2)[0])))
-                member = np.full((group[-1] + 1, AROUND), -1)
-                padded[group, place % AROUND], member[group, place % AROUND] = units(part.column(2)), np.arange(len(ids))
-                cosines = padded @ padded.transpose(0, 2, 1)
-                g, a, b = np.nonzero(cosines > np.where(member >= 0, worst[member], 2)[:, :, None])
-                a, b, cosines = member[g, a], member[g, b], cosines[g, a, b]
-                real = (b >= 0) & (a != b)
-                yield best_of(ids[a[real]], ids[b[real]], cosines[real], k)
-
-    return members.select("centre", "id", "vector", "worst").mapInArrow(compare, PAIRS)
+            if batch.num_rows:
+                for column in buckets(units(batch.column(2)), planes, tables).astype(np.int64).T:
+                    yield pa.RecordBatch.from_arrays([pa.array(column), *batch.columns], names=["group", "id", "n", "vector"])
 
+    return nodes.select("id", "n", "vector").mapInArrow(deal, "group long, id long, n long, vector array<float>")
 
-def count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of every vector within its group (id, component, n, vector): (id, links)."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = (members.join(sizes, "component").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "n", "vector")
-             .repartition("component", "a", "b").sortWithinPartitions("component", "a", "b"))
 
+def paired_blocks(members: DataFrame) -> DataFrame:
+    """Deal each group of ``members`` (group, id, n, vector) into blocks, and every two of its blocks to one place."""
+    large = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (members.join(large, "group", "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("group", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "id", "n", "vector")
+            .repartition("group", "a", "b").sortWithinPartitions("group", "a", "b"))
+
+
+def compared(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For every two blocks: ids and weights of the left and the right one, and which of their vectors are linked.
+
+    A block paired with itself is both; each of its vectors is linked with itself.
+    """
+    for table in whole_groups(batches, ["group", "a", "b"]):
+        keys = np.stack([table.column(c).to_numpy() for c in ("group", "a", "b")], axis=1)
+        edges = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
+        own, ids, n = (table.column(c).to_numpy() for c in ("own", "id", "n"))
+        vectors = units(table.column("vector").combine_chunks())
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            a, b = keys[start, 1:]
+            left, right = start + np.flatnonzero(own[start:end] == a), start + np.flatnonzero(own[start:end] == b)
+            linked = vectors[left] @ vectors[right].T >= threshold
+            if a == b:
+                np.fill_diagonal(linked, True)
+            yield ids[left], n[left], ids[right], n[right], linked
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few pairs that connect the same vectors as all links between two blocks: each with the first of its component."""
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    left, right, linked = left[rows], right[columns], linked[np.ix_(rows, columns)]
+    first, before = np.arange(len(left)), None
+    while len(left) and not np.array_equal(first, before):
+        before = first
+        across = np.where(linked, first[:, None], len(left)).min(axis=0)
+        first = np.where(linked, across, len(left)).min(axis=1)
+        first = first[first]
+    if not len(left):
+        return left, right
+    one, other = left[np.r_[first, across]], np.r_[left, right]
+    return one[one != other], other[one != other]
+
+
+def find_links(nodes: DataFrame, threshold: float, planes: int, tables: int) -> DataFrame:
+    """Pairs (id, other) that connect all vectors linked within a bucket."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, _, right, _, linked in compared(batches, threshold):
+            one, other = spanning_links(left, right, linked)
+            if len(one):
+                yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], names=["id", "other"])
+
+    return paired_blocks(in_buckets(nodes, planes, tables)).mapInArrow(link, "id long, other long")
+
+
+def count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Exact number of links of every vector within its group (group, id, n, vector): (id, links)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["component", "a", "b"]):
-            keys = np.stack([table.column(c).to_numpy() for c in ("component", "a", "b")], axis=1)
-            edges = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
-            own, ids, n = (table.column(c).to_numpy() for c in ("own", "id", "n"))
-            vectors, links = units(table.column("vector").combine_chunks()), np.zeros(len(ids), dtype=np.int64)
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
-                a, b = keys[start, 1:]
-                left, right = start + np.flatnonzero(own[start:end] == a), start + np.flatnonzero(own[start:end] == b)
-                linked = vectors[left] @ vectors[right].T >= threshold
-                if a == b:
-                    np.fill_diagonal(linked, True)
-                    links[left] += linked @ n[right] - 1
-                else:
-                    links[left] += linked @ n[right]
-                    links[right] += n[left] @ linked
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["id", "links"])
-
-    return dealt.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-
-
-def true_links(nodes: DataFrame, threshold: float, queries: int) -> DataFrame:
-    """All links of at most ``queries`` vectors, chosen by a hash, found by comparing them with every vector."""
-    asked = nodes.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(queries).toArrow()
-    names, wanted = asked.column("id").to_numpy(), units(asked.column("vector").combine_chunks())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                ids = batch.column(0).to_numpy()
-                a, b = np.nonzero(units(batch.column(1)) @ wanted.T >= threshold)
-                other = ids[a] != names[b]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a][other]), pa.array(names[b][other])], names=["id", "other"])
+        ids, links = [], []
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(links))], names=["id", "links"])
+
+        for left, n_left, right, n_right, linked in compared(batches, threshold):
+            if np.array_equal(left, right):
+                ids.append(left)
+                links.append(linked @ n_right - 1)
+            else:
+                ids += [left, right]
+                links += [linked @ n_right, n_left @ linked]
+            if len(ids) > 1000:
+                yield table()
+                ids, links = [], []
+        if ids:
+            yield table()
 
-    return nodes.select("id", "vector").mapInArrow(compare, "id long, other long")
+    return paired_blocks(members).mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = 0.9, k: int = 8, tables: int = 4,
-                           rounds: int = 2, recall: float = 0.99, queries: int = 1000, attempts: int = 4) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str, threshold: float = 0.9, missed: float = 0.001) -> DataFrame:
     """One row per vector: the key, ``n_links`` (others with a cosine of ``threshold`` or more) and ``component_id``.
 
     ``component_id`` is the smallest key reachable over links. Vectors that are null, zero, hold null or
     non-finite numbers, or have another length than most link with nothing. Keys are integers; rows
-    that repeat a key are vectors of their own. The descent is repeated with lists twice as long until the
-    audit finds ``recall`` of the true links, at most ``attempts`` times.
+    that repeat a key are vectors of their own. A link is overlooked only if its two vectors share no bucket, which
+    at the threshold has a probability of ``missed`` at most and less above it, and no other links connect them.
     """
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<float>").alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) | ~F.exists("vector", lambda x: x != 0)
@@ -174,22 +155,10 @@ def near_duplicate_vectors(vectors: DataFrame, key: str, vector: str, threshold:
     length = rows.filter(usable).groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     usable = usable & (F.size("vector") == F.lit(length.length if length else 0))
     nodes = stored(rows.filter(usable).groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("n")), "vectors")
-    truth = stored(true_links(nodes, threshold, queries), "audited-links") if length else None
-    graph = groups = None
-    for attempt in range(attempts if length else 0):
-        found = sorted_neighbours(nodes, k, tables, attempt)
-        graph = stored(best_neighbours(found if graph is None else found.union(graph), k), "neighbours")
-        for _ in range(rounds):
-            graph = stored(best_neighbours(graph.union(descend(nodes, graph, k)), k), "neighbours")
-        groups = connected_components(graph.filter(F.col("cosine") >= threshold), "id", "other")
-        a, b = groups.toDF("id", "a"), groups.toDF("other", "b")
-        met, links = truth.join(a, "id", "left").join(b, "other", "left").agg(F.count(F.when(F.col("a") == F.col("b"), 1)), F.count("*")).first()
-        if met >= recall * links:
-            break
-        k *= 2
     if not length:
         return rows.select(F.col("key").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
-    members = nodes.join(groups, nodes.id == groups.node).drop("node")
+    groups = connected_components(find_links(nodes, threshold, *plan_tables(nodes.count(), threshold, missed)), "id", "other")
+    members = nodes.join(groups, nodes.id == groups.node).select(F.col("component").alias("group"), "id", "n", "vector")
     counted = stored(nodes.join(groups, nodes.id == groups.node, "left").join(count_links(members, threshold), "id", "left")
                      .select("vector", F.coalesce("component", "id").alias("component_id"), F.coalesce("links", F.col("n") - 1).alias("links")), "vector-groups")
     linked = rows.filter(usable).join(counted, "vector").select("key", "links", "component_id")
