@@ -1,243 +1,210 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree's nodes are contexts: the last word, or the last two. Following the definition of Ron, Singer and
-Tishby (1996), a context and a word after it are explicit if they make up at least ``share`` of all
-training tokens, so each level of the tree has at most 1 / ``share`` entries whatever the corpus. A
+The tree's nodes are contexts: the last word, or the last two. Following Ron, Singer and Tishby (1996), a
 context stays if its next-word distribution diverges from that of its longest suffix that stays; its
-distribution is smoothed with the suffix's, down to single words. A word is scored in the longest
-context that stays.
+distribution is smoothed with the suffix's, down to single words. A word is scored in the longest context
+that stays. Everything that training has seen ``least`` times takes part, so the tree grows with the corpus.
 
-Words below that share have no entry, but their exact counts matter to the score: they are joined with the
-full table of counts.
+The tree is a stored table with a row per word sequence, named by a 64-bit code. The score of a text is a
+sum over its sequences: what each adds as a word after its context, and as the context of the next word.
+Texts are joined with the table; only its most frequent rows, whose number is bounded, are sent to every task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import stored
 
 #: The token after a text's last word.
 END = b""
-#: Bits of a word's number; three of them fill a 64-bit code.
-BITS = 21
 DISCOUNT = 0.75
+#: A code is the one of the sequence without its last word, rotated by this times its context's length, xor the one without its first.
+TURN = 11
+#: Bits of a code that number its place in a filter.
+PLACES = 28
+SUMS = ["n_known", "base", "tree"]
 
 
 def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-@dataclass
-class Level:
-    """Explicit (context, word) codes with log10 probabilities; contexts with the log10 weight of their suffix."""
-
-    codes: np.ndarray
-    scores: np.ndarray
-    contexts: np.ndarray
-    weights: np.ndarray
-
-
-def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` stand in the sorted ``keys``, and which do."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
-
-@dataclass
-class SuffixTree:
-    numbers: dict[bytes, int]  # from 1; 0 stands for all other words
-    singles: np.ndarray  # log10 probability of each numbered word; 0 at 0, whose part is added from the full counts
-    levels: list[Level]
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.numbers.get(w, 0) for w in words), dtype=np.int64, count=len(words))
-
-    def scores(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of every token; ``first`` marks the tokens that start a text."""
-        found = self.singles[ids]
-        codes = contexts(ids, first, len(self.levels))
-        for level, (context, known) in zip(self.levels, codes, strict=True):
-            at, stays = look_up(level.contexts, context)
-            stays &= known
-            place, explicit = look_up(level.codes, context << BITS | ids)
-            explicit &= stays & (ids > 0)
-            weight = level.weights[at] if len(level.weights) else np.zeros(len(ids))
-            found = np.where(explicit, level.scores[place] if len(level.scores) else 0.0, np.where(stays, found + weight, found))
-        return found
-
-
-def contexts(ids: np.ndarray, first: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth, every token's context as a code, and whether the text has all its words numbered."""
-    code, known, found = np.zeros_like(ids), np.ones(len(ids), dtype=bool), []
-    start = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-    for back in range(1, depth + 1):
-        before = np.r_[np.zeros(back, dtype=np.int64), ids][:len(ids)]
-        known = known & (np.arange(len(ids)) - back >= start) & (before > 0)
-        code = code | before << BITS * (back - 1)
-        found.append((np.where(known, code, 0), known))
-    return found
-
-
 def batches_of_texts(column: pa.Array, size: int = 1000) -> Iterator[list[list[bytes]]]:
     for at in range(0, len(column), size):
         yield [tokens(text) for text in column.slice(at, size).to_pylist()]
 
 
-def flat(tree: SuffixTree, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts in a row, which of them start a text, and where the texts start."""
-    ids = np.concatenate([tree.encode(words) for words in texts])
-    starts = np.cumsum([0] + [len(words) for words in texts[:-1]])
-    first = np.zeros(len(ids), dtype=bool)
-    first[starts] = True
-    return ids, first, starts
+def sequences(texts: list[list[bytes]], depth: int) -> list[tuple[np.ndarray, ...]]:
+    """For contexts of 0 to ``depth`` words: codes of (context, suffix, whole sequence) and the token where each ends."""
+    words = np.empty(sum(map(len, texts)), dtype=object)
+    words[:] = [w for text in texts for w in text]
+    code = pd.util.hash_array(words, categorize=False)
+    sizes = np.array([len(text) for text in texts])
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(np.zeros_like(code), code, code, np.arange(len(words)))]
+    for length in range(1, depth + 1):
+        turn, before = np.uint64(TURN * length), np.r_[code[:1], code[:-1]]
+        whole = (before << turn | before >> np.uint64(64 - TURN * length)) ^ code
+        ends = np.flatnonzero(place >= length)
+        found.append((before[ends], code[ends], whole[ends], ends))
+        code = whole
+    return [(*(x.view(np.int64) for x in codes), ends) for *codes, ends in found]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) for every distinct token of the one-column table ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
+def code_of(length: int) -> Column:
+    """The code of a sequence from those of its context, of ``length`` words, and its suffix."""
+    turned = F.shiftleft("context", TURN * length).bitwiseOR(F.shiftrightunsigned("context", 64 - TURN * length)) if length else F.lit(0).cast("long")
+    return turned.bitwiseXOR(F.col("suffix"))
 
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-        for batch in batches:
-            for words in batches_of_texts(batch.column(0)):
-                for text in words:
-                    counts.update(text)
-                if len(counts) > 500_000:
-                    yield table()
-                    counts.clear()
-        yield table()
+def filter_of(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the places of all ``codes``; others may share them."""
+    place = F.shiftrightunsigned("code", 64 - PLACES)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = codes.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << PLACES - 6, dtype=np.int64)
+    bitmap[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return bitmap
+
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def may_hold(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = (codes.view(np.uint64) >> np.uint64(64 - PLACES)).astype(np.int64)
+    return bitmap[place >> 6] >> (place & 63) & 1 > 0
 
 
-def count_level(texts: DataFrame, tree: SuffixTree, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of (context, word) one word deeper than the tree, seen ``least`` times or more, and their counts."""
-    depth = len(tree.levels) + 1
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+def count_sequences(texts: DataFrame, length: int, shorter: DataFrame | None = None) -> DataFrame:
+    """(code, context, suffix, n) of all words after contexts of ``length`` words.
+
+    Sequences may be left out if one of their parts is not in ``shorter``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(None if shorter is None else filter_of(shorter))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, codes, counts = shared.value, [], []
+        bitmap, held = shared.value, []
 
         def table() -> pa.RecordBatch:
-            merged, at = np.unique(np.concatenate(codes), return_inverse=True)
-            return pa.RecordBatch.from_arrays([pa.array(merged), pa.array(np.bincount(at, np.concatenate(counts)).astype(np.int64))], names=["code", "n"])
+            context, suffix, code = map(np.concatenate, zip(*held))
+            _, at, n = np.unique(code, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(suffix[at]), pa.array(n)], names=["context", "suffix", "n"])
 
         for batch in batches:
             for words in batches_of_texts(batch.column(0)):
-                ids, first, _ = flat(tree, words)
-                context, known = contexts(ids, first, depth)[-1]
-                known &= ids > 0
-                if depth > 1:  # what is frequent has frequent parts only
-                    shorter = context & (1 << BITS * (depth - 1)) - 1
-                    known &= look_up(tree.levels[-1].codes, shorter << BITS | ids)[1]
-                    known &= look_up(tree.levels[-1].codes, context)[1]
-                code, n = np.unique((context << BITS | ids)[known], return_counts=True)
-                codes.append(code)
-                counts.append(n)
-                if sum(map(len, codes)) > 3_000_000:
+                codes = sequences(words, length)[-1][:3]
+                if bitmap is not None:
+                    kept = may_hold(bitmap, codes[0]) & may_hold(bitmap, codes[1])
+                    codes = tuple(c[kept] for c in codes)
+                held.append(codes)
+                if sum(len(h[0]) for h in held) > 3_000_000:
                     yield table()
-                    codes, counts = [], []
-        if codes:
+                    held = []
+        if held:
             yield table()
 
-    found = (texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= least).toPandas().sort_values("code"))
-    return found.code.to_numpy(np.int64), found.n.to_numpy(np.float64)
+    counted = texts.mapInArrow(count, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counted.withColumn("code", code_of(length))
 
 
-def grow(tree: SuffixTree, codes: np.ndarray, counts: np.ndarray, seen: np.ndarray, gain: float) -> Level:
-    """Smooth the distributions of a new level and keep the contexts whose texts gain by them.
+def grow(counted: DataFrame, shorter: DataFrame, gain: float) -> DataFrame:
+    """Smooth the distributions of all contexts of one length and find those whose texts gain by them.
 
-    ``seen`` is how often the context of each code occurs. The test is the divergence between a context's
-    distribution and its suffix's, times its count: the log-likelihood gained over the training texts,
-    which must exceed ``gain`` for every explicit word.
+    Returns (code, context, n) with ``p``, the log10 probability of the last word; ``after``, what it adds to that in the
+    suffix; and ``weight``, the log10 weight of the suffix, null if the context doesn't stay. The test is the divergence between a context's distribution and its suffix's, times its
+    count: the log-likelihood gained over the training texts, which must exceed ``gain`` for every word listed.
+    """
+    near = Window.partitionBy("context")
+    rows = (counted.join(shorter.select(F.col("code").alias("suffix"), F.col("p").alias("below")), "suffix")
+            .join(shorter.select(F.col("code").alias("context"), F.col("n").alias("seen")), "context"))
+    rows = rows.withColumn("listed", F.sum("n").over(near)).withColumn("kinds", F.count("*").over(near))
+    rest = 1 - (F.col("listed") - DISCOUNT * F.col("kinds")) / F.col("seen")
+    rows = rows.withColumn("rest", F.greatest(F.least(rest, F.lit(1.0)), F.lit(1e-9)))
+    rows = rows.withColumn("own", F.log10((F.col("n") - DISCOUNT) / F.col("seen") + F.col("rest") * F.pow(F.lit(10.0), "below")))
+    gained = math.log(10) * F.sum(F.col("n") * (F.col("own") - F.col("below"))).over(near) + (F.col("seen") - F.col("listed")) * F.log("rest")
+    rows, stays = rows.withColumn("stays", gained > gain * F.col("kinds")), F.col("stays")
+    weight = F.log10("rest")
+    return rows.select("code", "context", "n", F.when(stays, F.col("own")).otherwise(F.col("below")).cast("float").alias("p"),
+                       F.when(stays, F.col("own") - weight - F.col("below")).otherwise(0.0).cast("float").alias("after"),
+                       F.when(stays, weight).cast("float").alias("weight"))
+
+
+def learn_tree(texts: DataFrame, depth: int = 2, least: int = 2, gain: float = 2.0) -> tuple[DataFrame, int, int]:
+    """Learn from all ``texts`` (one column): the tree, the number of tokens and that of different ones.
+
+    The tree has a row per ``code``: ``n``, ``n_known`` (1 for single words, whose base is the log10 of their count plus one),
+    ``after`` (what is added where the sequence ends) and ``ahead`` (what is added to the word that follows).
     """
-    context, word = codes >> BITS, codes & (1 << BITS) - 1
-    below = tree.singles[word]
-    if tree.levels:
-        parent, last = context & (1 << BITS) - 1, tree.levels[-1]
-        at, explicit = look_up(last.codes, parent << BITS | word)
-        above, stays = look_up(last.contexts, parent)
-        below = np.where(stays, np.where(explicit, last.scores[at] if len(last.scores) else 0.0,
-                                         below + (last.weights[above] if len(last.weights) else 0.0)), below)
-    starts = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][:len(context)])
-    sizes = np.diff(np.r_[starts, len(context)])
-    if not len(starts):
-        return Level(codes, below, context, below)
-    own = (counts - DISCOUNT) / seen
-    rest = np.clip(1 - np.add.reduceat(own, starts), 1e-9, 1)
-    scores = np.log10(own + np.repeat(rest, sizes) * 10.0 ** below)
-    total, listed = seen[starts], np.add.reduceat(counts, starts)
-    gained = np.log(10) * np.add.reduceat(counts * (scores - below), starts) + (total - listed) * np.log(rest)
-    stay = gained > gain * sizes
-    return Level(codes, scores, context[starts][stay], np.log10(rest[stay]))
-
-
-def learn_tree(texts: DataFrame, counts: DataFrame, n: int, v: int, depth: int = 2, share: float = 2e-6, gain: float = 2.0) -> SuffixTree:
-    """Learn from all ``texts`` (one column); ``counts`` are their word counts, ``n`` tokens of ``v`` kinds."""
-    least = max(2, int(np.ceil(share * n)))
-    words = counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    number = np.r_[0.0, words.n.to_numpy(np.float64)]
-    singles = np.log10((number + 1) / (n + v + 1))
-    singles[0] = 0.0
-    tree = SuffixTree({bytes(w): i + 1 for i, w in enumerate(words.word)}, singles, [])
-    codes, seen = np.arange(1, len(number)), number[1:]
-    for _ in range(depth):
-        found, times = count_level(texts, tree, least)
-        at, _ = look_up(codes, found >> BITS)
-        tree.levels.append(grow(tree, found, times, seen[at] if len(seen) else times, gain))
-        codes, seen = found, times
-    return tree
-
-
-def score_texts(documents: DataFrame, key: str, text: str, training: Column, depth: int = 2, share: float = 2e-6) -> DataFrame:
+    words = stored(count_sequences(texts, 0), "word-counts")
+    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    none = F.lit(0.0).cast("float")
+    parts = [words.select("code", "n", F.lit(1).alias("n_known"), none.alias("after"), none.alias("ahead"))]
+    level = words.filter(F.col("n") >= least).withColumn("p", F.log10(F.col("n") + 1) - math.log10(n + v + 1))
+    for length in range(1, depth + 1):
+        counted = count_sequences(texts, length, level if length > 1 else None).filter(F.col("n") >= least)
+        level = stored(grow(counted, level, gain), "contexts")
+        parts += [level.filter("after != 0").select("code", "n", F.lit(0), "after", none),
+                  level.filter("weight IS NOT NULL").groupBy("context").agg(F.max("weight").alias("weight"))
+                  .select("context", F.lit(0).cast("long"), F.lit(0), none, "weight")]
+    largest = [F.max("n").alias("n"), F.max("n_known").alias("n_known")]
+    sums = [F.sum(c).cast("float").alias(c) for c in ("after", "ahead")]
+    return stored(reduce(DataFrame.union, parts).groupBy("code").agg(*largest, *sums), "suffix-tree"), n, v
+
+
+def score_texts(documents: DataFrame, key: str, text: str, training: Column, depth: int = 2, least: int = 2, share: float = 2e-6) -> DataFrame:
     """Learn from the rows where ``training`` holds and score the whole text of every row.
 
     Returns the key, ``n_tokens`` and ``n_known`` (tokens, and those that training has seen), ``train_tokens``,
     ``base_score`` (log10 probability by single-word counts, plus one) and ``score`` (by the tree). Null texts are
-    empty: one end token. Rows that repeat a key are scored one by one.
+    empty: one end token. Rows that repeat a key are scored one by one. Sequences that make up ``share`` of the training
+    tokens are looked up in memory, all others by a join; the result does not depend on it.
     """
-    texts = documents.filter(training).select(text)
-    counts = stored(count_words(texts), "word-counts")
-    n, v = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = learn_tree(texts, counts, n, v, depth, share)
-    shared = documents.sparkSession.sparkContext.broadcast(tree)
+    tree, n, v = learn_tree(documents.filter(training).select(text), depth, least)
+    base = F.col("n_known") * F.log10(F.col("n") + 1)
+    tree = tree.select("code", "n", "n_known", base.alias("base"), (base + F.col("after") + F.col("ahead")).alias("tree"))
+    often = F.col("n") > share * n
+    frequent = tree.filter(often).toPandas().sort_values("code")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (frequent.code.to_numpy(np.int64), frequent[SUMS].to_numpy(np.float64), filter_of(tree.filter(~often))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, row = shared.value, TaskContext.get().partitionId() << 33
+        (known, values, bitmap), row = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for words in batches_of_texts(batch.column(1), 500):
-                ids, first, starts = flat(tree, words)
-                sums = [np.add.reduceat(x, starts) for x in (tree.scores(ids, first), tree.singles[ids], (ids > 0).astype(np.int64))]
-                rare = [Counter(w for w in text if w not in tree.numbers) for text in words]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(words))), batch.column(0).slice(at, len(words)), pa.array([len(w) for w in words], pa.int64()),
-                    *map(pa.array, sums), pa.array([list(r.items()) for r in rare], pa.map_(pa.binary(), pa.int64()))],
-                    names=["row", key, "n_tokens", "tree", "single", "listed", "rare"])
+                sizes = np.array([len(w) for w in words])
+                of = np.repeat(np.arange(len(words)), sizes)
+                sums, codes, owners = np.zeros((len(SUMS), len(words))), [], []
+                for _, _, code, ends in sequences(words, depth):
+                    place = np.minimum(np.searchsorted(known, code), max(len(known) - 1, 0))
+                    listed = known[place] == code if len(known) else np.zeros(len(code), dtype=bool)
+                    for i in range(len(SUMS)):
+                        sums[i] += np.bincount(of[ends[listed]], values[place[listed], i], len(words))
+                    rest = ~listed & may_hold(bitmap, code)
+                    codes.append(code[rest])
+                    owners.append(of[ends[rest]])
+                owner = np.concatenate(owners)
+                rest = np.concatenate(codes)[np.argsort(owner, kind="stable")]
+                offsets = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(words)))].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + len(words))), batch.column(0).slice(at, len(words)), pa.array(sizes), *map(pa.array, sums),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(rest))], names=["row", key, "n_tokens", *SUMS, "rest"])
                 row, at = row + len(words), at + len(words)
 
     kind = documents.schema[key].dataType.simpleString()
     scored = stored(documents.select(key, text).mapInArrow(
-        score, f"row long, `{key}` {kind}, n_tokens long, tree double, single double, listed long, rare map<binary,bigint>"), "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("word", "times")).join(counts, "word", "left")
-    count = F.coalesce("n", F.lit(0))
-    rest = rare.groupBy("row").agg(F.sum(F.col("times") * F.log10((count + 1) / F.lit(float(n + v + 1)))).alias("rest"),
-                                   F.sum(F.when(count > 0, F.col("times"))).alias("more"))
-    added = F.coalesce("rest", F.lit(0.0))
-    return scored.drop("rare").join(rest, "row", "left").select(
-        key, "n_tokens", (F.col("listed") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("single") + added).alias("base_score"), (F.col("tree") + added).alias("score"))
+        score, f"row long, `{key}` {kind}, n_tokens long, n_known double, base double, tree double, rest array<bigint>"), "scored-texts")
+    more = (scored.select("row", F.explode("rest").alias("code")).join(tree.filter(~often), "code")
+            .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in SUMS]))
+    known, base, score_ = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0)) for c in SUMS)
+    unseen = F.col("n_tokens") * math.log10(n + v + 1)
+    return scored.drop("rest").join(more, "row", "left").select(
+        key, "n_tokens", known.cast("long").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        (base - unseen).alias("base_score"), (score_ - unseen).alias("score"))
