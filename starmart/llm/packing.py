@@ -21,6 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm.tokens import encoder
 
+#: Pieces are balanced once they fill so many sequences.
+WINDOWS = 100
+
 
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
     """Window (0 .. windows-1) of every size, the windows' sums being near-equal."""
@@ -63,6 +66,17 @@ def balanced_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
+def bundles(sizes: list[int], most: int) -> np.ndarray:
+    """Number the bundles of neighbouring sizes that hold ``most`` together; larger sizes stand alone."""
+    numbers, number, held = [], 0, 0
+    for size in sizes:
+        if held and held + size > most:
+            number, held = number + 1, 0
+        numbers.append(number)
+        held += size
+    return np.array(numbers, dtype=np.int64)
+
+
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids", T.BinaryType()),
     T.StructField("doc_tokens", T.LongType()), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType()),
@@ -75,8 +89,8 @@ def pack_documents(documents: DataFrame, key: str, text: str, tokenizer: str, en
 
     Returns a row per piece: the document's key, ``start`` (its ids before the piece), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens`` (all its ids, with ``end``), ``sequence_id`` and ``offset``
-    in the sequence. ``together`` documents are balanced at a time, in pieces of at most ``piece`` ids;
-    larger documents first fill whole sequences. Null and empty texts hold the end id alone.
+    in the sequence. ``together`` documents are encoded at a time. Pieces have at most ``piece`` ids and are balanced
+    when they fill many sequences, short ones in bundles; larger documents first fill whole sequences. Null and empty texts hold the end id alone.
     """
     schema = T.StructType([documents.schema[key]] + [f for f in PIECES.fields])
     arrow = to_arrow_schema(schema)
@@ -87,7 +101,9 @@ def pack_documents(documents: DataFrame, key: str, text: str, tokenizer: str, en
 
         def dealt() -> Iterator[tuple]:
             nonlocal sequence
-            window = balanced_windows(np.array([len(p[2]) // 4 for p in loose], dtype=np.int64), capacity)
+            sizes = [len(p[2]) // 4 for p in loose]
+            bundle = bundles(sizes, piece // 8)
+            window = balanced_windows(np.bincount(bundle, weights=sizes).astype(np.int64), capacity)[bundle]
             filled = [0] * (int(window.max()) + 1)
             for (name, start, ids, total), w in zip(loose, window.tolist(), strict=True):
                 yield name, start, len(ids) // 4, ids, total, sequence + w, filled[w]
@@ -111,8 +127,8 @@ def pack_documents(documents: DataFrame, key: str, text: str, tokenizer: str, en
                         sequence += 1
                     for start in range(whole, total, piece):
                         loose.append((name, start, ids[4 * start:4 * min(start + piece, total)], total))
-                    waiting += 1
-                    if waiting >= together and loose:
+                    waiting += total - whole
+                    if waiting >= WINDOWS * capacity:
                         rows += dealt()
                         waiting = 0
                 if rows:
