@@ -22,11 +22,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates; rows without an id go."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", words=3, distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    of_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(of_id))
+    """Keep the document with the smallest id of every group of near-duplicates, one without an id only if none has one.
+
+    Rows are told apart by id and text, so that different documents that share an id, or lack one, all count.
+    """
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows, "_key", "text", words=3, distance=2).groupBy("_key").agg(F.min("component_id").alias("component"))
+    ids = rows.groupBy("_key").agg(F.min("doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    first = groups.join(ids, "_key").groupBy("component").agg(F.min(order).alias("first")).select("first._key")
+    of_key = Window.partitionBy("_key").orderBy("_key")
+    return (rows.join(first, "_key", "left_semi").withColumn("_row", F.row_number().over(of_key))
             .filter("_row = 1").select(docs.columns))
 
 
