@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, language, neighbours, packing, quality, secrets, simhash, suffix_tree, token_files, warc
+from starmart.llm import contamination, language, neighbours, packing, passages, quality, secrets, simhash, suffix_tree, token_files, warc
 from starmart.llm.tokens import tokenizer_file
 from starmart.session import scratch_path
 
@@ -99,3 +99,9 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more; the smallest id of each group is kept."""
     found = neighbours.near_duplicate_vectors(table(spark, root, "embeddings"), "vec_id", "embedding", threshold=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of twenty words or more that an earlier one already has."""
+    found = passages.without_repeats(table(spark, root, "documents"), "doc_id", "text", window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
