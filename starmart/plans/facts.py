@@ -32,7 +32,7 @@ from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import with_key_count
 from starmart.operators.joins import lookup_dates
 from starmart.operators.publish import publish_table
-from starmart.operators.merge import RANK, merge_sources, rank_sources
+from starmart.operators.merge import RANK, merge_sources, merge_upsert, rank_sources
 from starmart.operators.quarantine import first_reason
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
 from starmart.session import stored
@@ -170,7 +170,7 @@ class FactLoad:
     flagged: DataFrame
 
 
-def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES, target: DataFrame | None = None) -> DataFrame:
     """The fact table straight from staged rows, in one aggregation on the fact key.
 
     Per key and source the aggregation keeps the number of staged rows and, when there is
@@ -179,7 +179,8 @@ def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> DataFra
     from the first contributing source, ``order_id`` from the last. This equals quarantining
     then merging source by source, but folds each key map-side before the shuffle, so a key
     holding a large share of all lines is never gathered in one task and the staged rows
-    are shuffled once, as partial aggregates.
+    are shuffled once, as partial aggregates. With a ``target``, the result is then merged into
+    it: stored facts keep every column but ``order_id``.
     """
     ranks = list(range(1, len(sources) + 1))
     values = [c for c in FACT_ORDERS.names if c not in FACT_KEY]
@@ -199,7 +200,8 @@ def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> DataFra
     merged = per_key.filter(any_good).select(*FACT_KEY, first.alias("_first"), last.alias("_last"))
     cols = [F.col(k) for k in FACT_KEY] + [F.col(f"_last.{c}" if c == "order_id" else f"_first.{c}").alias(c)
                                            for c in values]
-    return merged.select(*cols).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in FACT_ORDERS.columns])
+    facts = merged.select(*cols).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in FACT_ORDERS.columns])
+    return facts if target is None else merge_upsert(target, facts, FACT_KEY, ["order_id"]).select(FACT_ORDERS.names)
 
 
 def quarantine_rows(flagged: DataFrame) -> DataFrame:
@@ -216,17 +218,18 @@ def facts_from_flagged(flagged: DataFrame, sources: Sequence[str] = SOURCES) ->
     return FactLoad(merge_facts(good, sources), quarantine_rows(flagged), flagged)
 
 
-def facts_from_staged(staged: DataFrame, sources: Sequence[str] = SOURCES) -> FactLoad:
+def facts_from_staged(staged: DataFrame, sources: Sequence[str] = SOURCES, target: DataFrame | None = None) -> FactLoad:
     """The merged fact table (one aggregation) and, lazily, the flagged rows and quarantine."""
     flagged = flag_staged(staged)
-    return FactLoad(merge_staged(staged, sources), quarantine_rows(flagged), flagged)
+    return FactLoad(merge_staged(staged, sources, target), quarantine_rows(flagged), flagged)
 
 
 def fact_orders_load(spark: SparkSession, root: str, star: Star, sources: Sequence[str] = SOURCES,
                      shipped_date_role: bool = False, net_total: bool = False, lines: DataFrame | None = None,
-                     orders: DataFrame | None = None) -> FactLoad:
+                     orders: DataFrame | None = None, target: DataFrame | None = None) -> FactLoad:
+    """Stage order lines and merge them, into the stored facts ``target`` if given."""
     staged = stage_lines(spark, root, star, sources, shipped_date_role, net_total, lines, orders)
-    return facts_from_staged(staged, sources)
+    return facts_from_staged(staged, sources, target)
 
 
 def load_fact_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import normalize_key
 from starmart.operators.calendar import build_dim_time
 from starmart.operators.checks import check_table
-from starmart.operators.publish import StarCheckFailed
+from starmart.operators.publish import StarCheckFailed, refuse_violations
 from starmart.plans.dims import dim_customers_load, dim_products_load, dim_suppliers_load
 from starmart.plans.facts import Star, facts_from_staged, latest_orders, product_lookup, stage_lines
 from starmart.plans.report import load_report_from
@@ -110,15 +111,16 @@ def fact_years(spark: SparkSession, warehouse: str, build_id: str) -> list[tuple
     return sorted((int(r["order_year"]), r["build_id"]) for r in years.collect())
 
 
-def read_table(spark: SparkSession, warehouse: str, table: str, build_id: str | None = None) -> DataFrame:
-    """A published table (or one of a given build), with the declared columns."""
+def read_table(spark: SparkSession, warehouse: str, table: str, build_id: str | None = None,
+               years: Sequence[int] | None = None) -> DataFrame:
+    """A published table (or one of a given build), with the declared columns; of facts, those of ``years`` if given."""
     bid = build_id or published_build(spark, warehouse)
     if bid is None:
         raise FileNotFoundError(f"nothing published under {warehouse}")
     spec = SPECS.get(table)
     if table == "fact_orders":
         paths = [f"{build_path(warehouse, holder, table)}/order_year={year}"
-                 for year, holder in fact_years(spark, warehouse, bid)]
+                 for year, holder in fact_years(spark, warehouse, bid) if years is None or year in years]
         if not paths:
             return spark.createDataFrame([], spec.schema)
         return spark.read.schema(spec.schema).parquet(*paths).select(*spec.names)
@@ -126,7 +128,7 @@ def read_table(spark: SparkSession, warehouse: str, table: str, build_id: str |
     return df.select(*spec.names) if spec is not None else df
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -147,23 +149,23 @@ def _run_step(spark: SparkSession, root: str, warehouse: str, build_id: str, ste
         star = Star(*(read_table(spark, warehouse, t, build_id) for t in STEPS[:4]), quarantine=None)
         # The staged rows feed both the fact table and the quarantine: store them once.
         staged_path = build_path(warehouse, build_id, "staged_facts")
-        _write(stage_lines(spark, root, star, sources), staged_path)
+        write_table(stage_lines(spark, root, star, sources), staged_path)
         loaded = facts_from_staged(spark.read.parquet(staged_path), sources)
-        table = loaded.table.withColumn("order_year", _year_of_key())
+        table = loaded.table.withColumn("order_year", year_of_key())
         quarantine = loaded.quarantine
     if quarantine is not None:
-        _write(quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
-    _write(table, build_path(warehouse, build_id, step), SPECS[step].partition_by)
+        write_table(quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
+    write_table(table, build_path(warehouse, build_id, step), SPECS[step].partition_by)
     if step == "fact_orders":
-        _record_fact_years(spark, warehouse, build_id, {})
+        record_fact_years(spark, warehouse, build_id, {})
     _append_marker(spark, f"{warehouse.rstrip('/')}/_steps", build_id, step)
 
 
-def _year_of_key():
+def year_of_key():
     return (F.col("order_date_key") / 10000).cast("int")
 
 
-def _record_fact_years(spark: SparkSession, warehouse: str, build_id: str, inherited: dict[int, str]) -> None:
+def record_fact_years(spark: SparkSession, warehouse: str, build_id: str, inherited: dict[int, str]) -> None:
     """Point each order year at the build holding it: the years this build wrote, else ``inherited``."""
     written = _read_or_none(spark, build_path(warehouse, build_id, "fact_orders"))
     years = dict(inherited)
@@ -281,32 +283,35 @@ def incremental_warehouse_load(spark: SparkSession, root: str, warehouse: str, s
     window = Extracts(root, since=since)
     loaders = {"dim_products": dim_products_load, "dim_customers": dim_customers_load,
                "dim_suppliers": dim_suppliers_load}
-    _write(read_table(spark, warehouse, "dim_time", base), build_path(warehouse, build_id, "dim_time"))
+    write_table(read_table(spark, warehouse, "dim_time", base), build_path(warehouse, build_id, "dim_time"))
     for step, loader in loaders.items():
         loaded = loader(spark, window, sources, target=read_table(spark, warehouse, step, base))
-        _write(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
-        _write(loaded.table, build_path(warehouse, build_id, step))
+        write_table(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step={step}")
+        write_table(loaded.table, build_path(warehouse, build_id, step))
     star = Star(*(read_table(spark, warehouse, t, build_id) for t in STEPS[:4]), quarantine=None)
 
     touched = _touched_years(spark, root, warehouse, base, star, since, sources)
     headers = latest_orders(spark, root, sources).filter(F.year("order_date").isin(touched))
     staged_path = build_path(warehouse, build_id, "staged_facts")
-    _write(stage_lines(spark, root, star, sources, orders=headers), staged_path)
+    write_table(stage_lines(spark, root, star, sources, orders=headers), staged_path)
     loaded = facts_from_staged(spark.read.parquet(staged_path), sources)
-    _write(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step=fact_orders")
-    _write(loaded.table.withColumn("order_year", _year_of_key()), build_path(warehouse, build_id, "fact_orders"),
+    write_table(loaded.quarantine, f"{build_path(warehouse, build_id, 'quarantine')}/step=fact_orders")
+    write_table(loaded.table.withColumn("order_year", year_of_key()), build_path(warehouse, build_id, "fact_orders"),
            ("order_year",))
     inherited = {y: holder for y, holder in fact_years(spark, warehouse, base) if y not in touched}
-    _record_fact_years(spark, warehouse, build_id, inherited)
+    record_fact_years(spark, warehouse, build_id, inherited)
 
+    tables = publish_build(spark, warehouse, build_id, touched)
+    return load_report_from(spark, window, tables, sources)
+
+
+def publish_build(spark: SparkSession, warehouse: str, build_id: str, years: Sequence[int]) -> dict[str, DataFrame]:
+    """Check a build of which only the facts of ``years`` are new, publish it and return its tables.
+
+    Raises ``StarCheckFailed``, publishing nothing, if a key repeats, a reference has no row or a value breaks a rule.
+    """
     tables = {t: read_table(spark, warehouse, t, build_id) for t in STEPS}
-    checked = {**tables, "fact_orders": tables["fact_orders"].filter(_year_of_key().isin(touched))}
-    violations = None
-    for spec in STAR:
-        v = check_table(checked[spec.name], spec, tables)
-        violations = v if violations is None else violations.unionByName(v)
-    sample = [tuple(r) for r in violations.limit(5).collect()]
-    if sample:
-        raise StarCheckFailed(violations.count(), sample)
+    checked = {**tables, "fact_orders": read_table(spark, warehouse, "fact_orders", build_id, years)}
+    refuse_violations(reduce(DataFrame.unionByName, [check_table(checked[spec.name], spec, tables) for spec in STAR]))
     _append_marker(spark, f"{warehouse.rstrip('/')}/_published", build_id, "published")
-    return load_report_from(spark, window, tables, sources)
+    return tables

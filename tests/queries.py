@@ -1,6 +1,6 @@
 """Library queries that have reference SQL, by name."""
 
-from starmart.plans import analytics, audits, dims, facts, marts, report, warehouse
+from starmart.plans import analytics, audits, baskets, dims, facts, marts, report, warehouse
 from starmart.streaming import orders
 
 QUERIES = {
@@ -22,6 +22,8 @@ QUERIES = {
         "running_revenue_by_customer", "revenue_by_country", "discount_impact_by_year", "fact_source_lineage",
         "fact_merge_key_collisions", "revenue_reconciliation", "fact_drop_audit", "star_constraint_check")},
     **{n: getattr(marts, n) for n in ("orders_by_weekday_ordinal", "product_history", "flat_sales_table", "sales_cube",
+                                      "order_lines_with_product_version",
                                       "customer_cohort_retention")},
+    "products_bought_together": baskets.products_bought_together,
     **{n: getattr(orders, n) for n in ("stream_fact_load", "stream_daily_order_counts", "stream_order_header_join")},
 }
