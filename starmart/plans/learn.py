@@ -119,12 +119,18 @@ def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str):
+    """The star and its facts, which are stored as they are read more than once.
+
+    Orders dated after the latest extract are mistyped and left out: one of them would move the end of all history.
+    """
     star = build_dimensions(spark, root)
-    return star, fact_orders_load(spark, root, star).table
+    latest = read_source(spark, root, "orders").agg(F.date_format(F.max("extracted_at"), "yyyyMMdd").cast("int")).first()[0]
+    facts = fact_orders_load(spark, root, star).table.filter(F.col("order_date_key") <= F.lit(latest))
+    return star, stored(facts, "facts")
 
 
 def _last_order_key(facts: DataFrame) -> int | None:
-    """The star's last order day as a yyyyMMdd key: one number reaches the driver."""
+    """The last order day as a yyyyMMdd key: one number reaches the driver."""
     return facts.agg(F.max("order_date_key").alias("m")).first()["m"]
 
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
 
 from starmart.plans.compare import compare_builds, compare_warehouse_builds
 from starmart.plans.extend import add_source_to_warehouse
+from starmart.plans.sql import reference_sql
 from starmart.plans.warehouse import STEPS, build_path, build_warehouse, published_build, read_table
+from starmart.spec import SOURCE_SCHEMAS
+from tests.oracle import duckdb_rows
 from tests.sources import d, money, small_star_sources, write_sources
 
 
@@ -51,17 +55,33 @@ def test_only_years_with_new_lines_are_written(spark, small):
     assert written == {"order_year=1996"}
 
 
-def test_comparison_of_builds(spark, small, tmp_path):
-    root, _ = small
-    warehouse = str(tmp_path / "builds")
-    build_warehouse(spark, root, warehouse, ["oltp1"])
-    earlier = published_build(spark, warehouse)
-    build_warehouse(spark, root, warehouse)
-    later = published_build(spark, warehouse)
-    found = rows(compare_builds(spark, warehouse, earlier, later))
-    before, after = ({(r.product_key, r.customer_key, r.order_date_key): r for r in read_table(spark, warehouse, "fact_orders", b).collect()} for b in (earlier, later))
-    assert {r[3] for r in found} == {"added", "changed"}
-    assert sum(r[3] == "added" for r in found) == len(after.keys() - before.keys())
-    assert [r[3] for r in rows(compare_builds(spark, warehouse, later, earlier))].count("removed") == len(after.keys() - before.keys())
-    assert compare_builds(spark, warehouse, later, later).count() == 0
-    assert compare_warehouse_builds(spark, root, "1990-01-01 00:00:00").filter("change != 'added' OR total_price_before IS NOT NULL").count() == 0
+def test_comparison_of_builds(spark, small):
+    _, warehouse = small
+    builds = [r.build_id for r in spark.read.parquet(os.path.join(warehouse, "_published")).orderBy("at").collect()]
+    found = rows(compare_builds(spark, warehouse, builds[0], builds[1]))
+    assert [r[3] for r in found].count("added") == 3 and [r[3] for r in found].count("changed") == 1 and len(found) == 4
+    assert sorted(r[3] for r in compare_builds(spark, warehouse, builds[1], builds[0]).collect()) == ["changed"] + 3 * ["removed"]
+    assert compare_builds(spark, warehouse, builds[1], builds[2]).count() == 0
+
+
+def test_comparison_equals_reference(spark, sf0001, tmp_path):
+    """Facts of both builds by the reference SQL, over copies of the extracts before and after the cutoff."""
+    sql = reference_sql("load_fact_orders")
+    since, states = "2025-01-03 00:00:00", []
+    for name, keep in (("before", f"extracted_at < TIMESTAMP '{since}'"), ("after", "true")):
+        folder = tmp_path / name
+        folder.mkdir()
+        for table, schema in SOURCE_SCHEMAS.items():
+            where = keep if "extracted_at" in schema.names else "true"
+            duckdb.sql(f"COPY (SELECT * FROM '{sf0001}/src_{table}.parquet' WHERE {where}) TO '{folder}/src_{table}.parquet' (FORMAT parquet)")
+        names, facts = duckdb_rows(str(folder), sql)
+        keys = [dict(duckdb_rows(str(folder), f"SELECT {d}_key, {d}_id FROM ({reference_sql(f'load_dim_{d}s')})")[1]) for d in ("product", "customer", "supplier")]
+        state = {}
+        for fact in (dict(zip(names, row, strict=True)) for row in facts):
+            product, customer, supplier = (key[fact.pop(f"{d}_key")] for key, d in zip(keys, ("product", "customer", "supplier"), strict=True))
+            state[product, customer, fact["order_date_key"]] = (fact["total_price"], supplier, repr(sorted(fact.items())))
+        states.append(state)
+    before, after = states
+    expected = [(*key, "changed" if key in before and key in after else "added" if key in after else "removed",
+                 before.get(key, [None])[0], after.get(key, [None])[0]) for key in before.keys() | after.keys() if before.get(key) != after.get(key)]
+    assert rows(compare_warehouse_builds(spark, sf0001, since)) == sorted(expected, key=repr) and expected
