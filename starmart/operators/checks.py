@@ -8,6 +8,7 @@ Each check returns a DataFrame of violations with the columns
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +66,22 @@ def check_width(df: DataFrame, widths: Mapping[str, int], table: str, row_key: S
     return check_rows(df, [], widths, table, row_key)
 
 
-def check_table(df: DataFrame, spec: TableSpec, dims: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """All checks of one table: keys unique, references found, required filled, widths kept."""
+def breaks_row_rules(spec: TableSpec) -> Column:
+    """Whether a required column of the row is null or a text is wider than its column."""
+    return reduce(Column.__or__, [*[F.col(c).isNull() for c in spec.required], *[too_wide(c, w) for c, w in spec.widths.items()]], F.lit(False))
+
+
+def check_table(df: DataFrame, spec: TableSpec, dims: Mapping[str, DataFrame] | None = None, rows: bool = True) -> DataFrame:
+    """All checks of one table: keys unique, references found, required filled, widths kept.
+
+    ``rows=False`` leaves out the last two, for tables whose rows were found to keep them as they were written.
+    """
     row_key = list(spec.primary_key)
     parts = [check_unique(df, spec.primary_key, spec.name, row_key)]
     if spec.business_key and spec.business_key != spec.primary_key:
         parts.append(check_unique(df, spec.business_key, spec.name, row_key))
-    parts.append(check_rows(df, spec.required, spec.widths, spec.name, row_key))
+    if rows:
+        parts.append(check_rows(df, spec.required, spec.widths, spec.name, row_key))
     for column, dim_name, dim_key in spec.foreign_keys:
         if dims is not None and dim_name in dims:
             parts.append(check_foreign_key(df, column, dims[dim_name], dim_key, spec.name, row_key))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.checks import check_table
+from starmart.operators.checks import breaks_row_rules, check_table
 from starmart.session import scratch_path
 from starmart.spec import TableSpec
 
@@ -34,13 +34,15 @@ def publish_table(table: DataFrame, quarantine: DataFrame, spec: TableSpec, fold
 
     ``folder`` must not exist yet; the default is a fresh one beside the checkpoints. Its ``published``
     marker is written last: a table that breaks a rule raises ``StarCheckFailed`` and has none.
-    ``dims`` are the dimensions that references are checked against.
+    ``dims`` are the dimensions that references are checked against. Nulls and widths are counted while the table is written,
+    so the stored rows are only searched for them if there are any.
     """
     spark = table.sparkSession
     folder = (folder or scratch_path(spark, spec.name)).rstrip("/")
     quarantine.write.parquet(f"{folder}/quarantine")
-    table.write.partitionBy(*partition_by).parquet(f"{folder}/{spec.name}")
+    written = Observation()
+    table.observe(written, F.count_if(breaks_row_rules(spec)).alias("broken")).write.partitionBy(*partition_by).parquet(f"{folder}/{spec.name}")
     stored = spark.read.schema(table.schema).parquet(f"{folder}/{spec.name}").select(*spec.names)
-    refuse_violations(check_table(stored, spec, dims))
+    refuse_violations(check_table(stored, spec, dims, rows=written.get["broken"] > 0))
     spark.range(1).select(F.lit(spec.name).alias("table_name")).write.parquet(f"{folder}/published")
     return stored

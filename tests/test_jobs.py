@@ -11,7 +11,7 @@ from starmart.plans import approx, dims, learn
 from starmart.spec import SOURCE_SCHEMAS
 from starmart.streaming import streams
 from tests.oracle import duckdb_rows
-from tests.sources import d
+from tests.sources import d, small_star_sources, write_sources
 
 
 def test_distinct_customers_within_five_percent(spark, sf001):
@@ -156,3 +156,19 @@ def test_time_arithmetic_ignores_session_time_zone(spark, sf0001):
             assert run() == base, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_forecast_and_segments_ignore_a_mistyped_date(spark, scratch):
+    """One order of a made-up source is dated 2048, long after the latest extract."""
+    tables = small_star_sources()
+    tables["orders"].append({**tables["orders"][0], "order_id": 30, "order_date": d("2048-01-01"), "required_date": d("2048-01-02")})
+    tables["customers"].append({**tables["customers"][0], "customer_id": "C0002"})
+    tables["orders"].append({**tables["orders"][0], "order_id": 31, "order_date": d("1996-07-01"), "customer_id": "C0002"})
+    tables["order_details"] += [{**tables["order_details"][0], "order_id": 30}, {**tables["order_details"][0], "order_id": 31, "product_id": 1}]
+    root = write_sources(spark, os.path.join(scratch, "mistyped"), tables)
+    found = {r.product_id: r for r in learn.forecast_daily_quantity(spark, root).collect()}
+    assert {str(r.forecast_start) for r in found.values()} == {"1996-07-05"}
+    assert found[2].forecast_quantity == 4 / 91 * 28 and found[3].forecast_quantity == 2 / 91 * 28
+    segments = learn.customer_segments(spark, root, k=2).collect()
+    assert sorted((r.customer_id, r.recency_days) for r in segments) == [("C0001", 0), ("C0002", 3)]
+    assert len({r.segment for r in segments}) == 2

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.operators import checks
 from starmart.operators.components import connected_components
 from starmart.operators.publish import StarCheckFailed, publish_table
 from starmart.plans import dims
@@ -22,6 +24,18 @@ def test_repeated_key_is_not_published(spark, sf0001, scratch):
     assert not os.path.exists(f"{bad}/published")
 
 
+def test_rows_are_judged_while_written(spark, scratch, monkeypatch):
+    rows = [(1, "A", "Alpha"), (2, "B", None), (3, "C", "x" * 41), (4, "TOOLONG", None)]
+    table = spark.createDataFrame(rows, "customer_key long, customer_id string, company_name string")
+    table = table.select(*[F.col(c.name) if c.name in table.columns else F.lit(None).cast(c.dtype).alias(c.name) for c in DIM_CUSTOMERS.columns])
+    with pytest.raises(StarCheckFailed) as failed:
+        publish_table(table, table.limit(0), DIM_CUSTOMERS, f"{scratch}/rows")
+    assert failed.value.violations == 4
+    # Without broken rows, the stored table is not searched for them.
+    monkeypatch.setattr(checks, "check_rows", None)
+    assert publish_table(table.filter("customer_key = 1"), table.limit(0), DIM_CUSTOMERS, f"{scratch}/row").count() == 1
+
+
 def test_long_chain_needs_few_rounds(spark, monkeypatch):
     from starmart.operators import components
 
