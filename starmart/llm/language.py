@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.batches import with_results
+from starmart.session import stored
 
 UNKNOWN = "und"
 #: Lower-cases A-Z and turns every other ASCII character that is no letter into a space.
@@ -79,10 +80,11 @@ class LanguageFilter:
         return names, scores
 
 
-def learn_languages(documents: DataFrame, text: str, language: str, size: int = 4000, slots: int = 1 << 18) -> LanguageFilter:
-    """Build the filter from all given texts: the ``size`` most frequent n-grams of every language.
+def learn_languages(documents: DataFrame, text: str, language: str, share: float = 2e-5) -> LanguageFilter:
+    """Build the filter from the n-grams of all given texts; it has eight slots or more for each n-gram of the richest language.
 
-    Rows without text or language teach nothing. The driver receives ``size`` numbers per language.
+    An n-gram belongs to a language if it makes up ``share`` of its text; what is rarer in a large corpus is mostly foreign names and noise.
+    So the driver receives at most ``1 / share`` numbers per language. Rows without text or language teach nothing.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,9 +99,11 @@ def learn_languages(documents: DataFrame, text: str, language: str, size: int =
 
     counted = (documents.select(F.col(text), F.col(language).cast("string")).dropna()
                .mapInArrow(count, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
-    top = counted.withColumn("place", place).filter(F.col("place") <= size).toPandas()
+    counted = stored(counted, "ngrams")
+    totals = counted.groupBy("language").agg(F.sum("n").alias("total"))
+    top = counted.join(totals, "language").filter(F.col("n") >= share * F.col("total")).toPandas()
     sizes = top.groupby("language").n.sum().sort_values(ascending=False, kind="stable")
+    slots = max(1 << 18, 1 << (8 * int(top.groupby("language").size().max() if len(top) else 0)).bit_length())
     found = LanguageFilter(list(sizes.index), np.zeros((slots, max(1, -(-len(sizes) // 8))), dtype=np.uint8), 33 - slots.bit_length())
     for i, name in enumerate(found.languages):
         found.add(i, top.gram[top.language == name].to_numpy().astype(np.uint32))
