@@ -14,11 +14,20 @@ from starmart.llm.tokens import tokenizer_file
 from starmart.session import stored
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns in one, so that none is taken for a result of an operator."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")], F.lit(0).alias("_")).alias("_others"))
+
+
+def unshielded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c in ("doc_id", "text") else F.col("_others")[c].alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = table(spark, sf_dir, "labels").filter(~held_out("doc_id", 5, 0))
     model = quality.fit_quality(quality.training_sample(docs, labels, "doc_id", "text", "quality"), "_text", "_label", "_key")
-    return quality.score_quality(docs, "text", model).filter("score >= 0.3").select(docs.columns)
+    return unshielded(quality.score_quality(shielded(docs), "text", model).filter("score >= 0.3"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +47,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats benchmark items."""
-    found = contamination.match_benchmark(docs, "text", table(spark, sf_dir, "benchmark"), "item_id", "text", window=13)
-    return found.filter(~contamination.is_contaminated()).select(docs.columns)
+    found = contamination.match_benchmark(shielded(docs), "text", table(spark, sf_dir, "benchmark"), "item_id", "text", window=13)
+    return unshielded(found.filter(~contamination.is_contaminated()), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask; documents without secrets stay as they are."""
-    found = secrets.with_secrets(docs, "text")
-    changed = F.size("secrets") > 0
+    found = secrets.with_secrets(shielded(docs), "text")
     masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    n_chars = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("_others.n_chars"))
+    return unshielded(masked.withColumn("_others", F.col("_others").withField("n_chars", n_chars)), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
