@@ -6,16 +6,17 @@ import os
 import re
 from array import array
 from functools import cache
+from string import ascii_letters, punctuation
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: White space with the word after it: byte-pair tokenizers never join tokens over these borders.
 PIECE = re.compile(r"\s*\S+|\s+")
 #: Pieces whose ids a task remembers in each of two generations, about 150 MB in all.
 REMEMBERED = 400_000
-#: A control character that tokenizers keep apart from letters: it divides words that are encoded as one text.
-DIVIDER = "\x01"
+#: Letters that no normalization to composed characters changes, alone or beside each other.
+LETTERS = ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+WORD = re.compile(f" ?[{LETTERS}]+")
 
 
 def split_pieces(text: str) -> list[str]:
@@ -28,8 +29,9 @@ def split_pieces(text: str) -> list[str]:
 
 
 def stem(piece: str) -> str:
-    """The piece without a comma or full stop after its last letter or digit, which is a token of its own."""
-    return piece[:-1] if piece[-1:] in (",", ".") and piece[-2:-1].isalnum() else piece
+    """The piece without the punctuation after its last letter or digit, which has tokens of its own."""
+    found = piece.rstrip(punctuation)
+    return found if found[-1:].isalnum() else piece
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,58 +39,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class PieceIds(dict):
+    """Ids of pieces, found when first asked for; those not met for long are forgotten.
+
+    A word of common letters goes to the tokenizer's merges at once, in the spelling that these use,
+    which takes less than half as long as the whole way through the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.older = tokenizer, {}
+        self.spelling = str.maketrans({c: self.spelled(c) for c in LETTERS} | {" ": self.spelled(" a").removesuffix(self.spelled("a"))})
+
+    def spelled(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+
+    def find(self, piece: str) -> bytes:
+        if WORD.fullmatch(piece):
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(piece.translate(self.spelling))]).tobytes()
+        first = stem(piece)
+        if first != piece:
+            return self[first] + self[piece[len(first):]]
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.find(piece)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts piece by piece and remembers the ids of pieces met before.
 
-    Right for tokenizers that split text into words before merging, a space going with the word
+    Right for byte-level tokenizers that split text into words before merging, a space going with the word
     after it. Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.divider = self.tokenizer.encode(DIVIDER, add_special_tokens=False).ids
-
-    def learn(self, pieces: set[str]) -> None:
-        """Make the ids of ``pieces`` known; those not met for long are forgotten."""
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        for piece in pieces & self.older.keys():
-            self.known[piece] = self.older[piece]
-        stems = {piece: stem(piece) for piece in pieces.difference(self.known)}
-        new = {*stems.values(), ",", "."}.difference(self.known)
-        words = [s for s in new if s[s[:1] == " ":].isalpha()] if len(self.divider) == 1 else []
-        for at in range(0, len(words), 256):
-            self.learn_words(words[at:at + 256])
-        others = list(new.difference(self.known))
-        for piece, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[piece] = array("I", encoded.ids).tobytes()
-        for piece, first in stems.items():
-            if first != piece:
-                self.known[piece] = self.known[first] + self.known[piece[-1]]
-
-    def learn_words(self, words: list[str]) -> None:
-        """Encode words of letters alone as one text, which costs half as much, and cut its ids at the dividers."""
-        text = DIVIDER.join(words) + DIVIDER
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.flatnonzero(ids == self.divider[0])
-        if len(ends) == len(words):  # else a letter unknown to the tokenizer took a divider in
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, (4 * ends).tolist(), strict=True):
-                self.known[word] = data[start:end]
-                start = end + 4
+        self.known = PieceIds(self.tokenizer)
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text with ``end`` appended, as little-endian unsigned 32-bit integers; null is an empty text."""
-        tail, found = array("I", [end]).tobytes(), []
-        for at in range(0, len(texts), 64):
-            split = [split_pieces(text) if text else [] for text in texts[at:at + 64]]
-            while new := set().union(*split).difference(self.known):  # again if a new generation began
-                self.learn(new)
-            found += [b"".join(map(self.known.__getitem__, pieces)) + tail for pieces in split]
-        return found
+        tail, ids = array("I", [end]).tobytes(), self.known.__getitem__
+        return [b"".join(map(ids, split_pieces(text))) + tail if text else tail for text in texts]
 
 
 @cache
