@@ -1,6 +1,6 @@
 """Streaming loads over order headers and order lines arriving in any order.
 
-``stream_order_header_join`` is a stream-stream inner join bounded by extract time.
+``stream_order_header_join`` joins what each micro-batch brings with all that arrived before, bounded by extract time.
 
 ``stream_fact_load`` and ``stream_daily_order_counts`` keep a result that must equal the
 batch answer over everything received so far, whatever the arrival order. Lines and
@@ -153,7 +153,7 @@ def _lines_and_headers(spark: SparkSession, root: str, max_files: int | None) ->
     return lines.unionByName(heads, allowMissingColumns=True)
 
 
-def _run(spark: SparkSession, root: str, work: str, handler: YearRefresh, max_files: int | None) -> None:
+def _run(spark: SparkSession, root: str, work: str, handler: Callable[[DataFrame, int], None], max_files: int | None) -> None:
     q = (_lines_and_headers(spark, root, max_files).writeStream.foreachBatch(handler)
          .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -231,25 +231,48 @@ JOIN_COLUMNS = ["order_id", "source_db", "product_id", "unit_price", "quantity",
                 "customer_id", "order_date", "required_date", "ship_via", "header_extracted_at"]
 
 
+class HeaderJoin:
+    """``foreachBatch`` handler that writes each pair in the batch in which the later of its two rows arrives.
+
+    Rows that arrived stay on disk and are joined again only with what is new, so nothing is held in
+    memory between batches. A replayed batch rewrites its own folders.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, window_days: int):
+        self.spark, self.work, self.window_days = spark, work, window_days
+
+    def _arrived(self, kind: str, batches: Column) -> DataFrame:
+        columns = LINE_COLS if kind == "line" else HEADER_COLS
+        rows = self.spark.read.schema(self.schema).option("basePath", f"{self.work}/arrived").parquet(f"{self.work}/arrived")
+        return rows.filter((F.col("_kind") == kind) & batches).select(*columns)
+
+    def _pairs(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
+        heads = headers.withColumnRenamed("extracted_at", "header_extracted_at")
+        near = [F.timestamp_add("DAY", F.lit(days), F.col("line_extracted_at")) for days in (-self.window_days, self.window_days)]
+        return (lines.withColumnRenamed("extracted_at", "line_extracted_at").join(heads, ["source_db", "order_id"])
+                .filter(F.col("header_extracted_at").between(*near)).select(*JOIN_COLUMNS))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.schema = batch.withColumn("_batch", F.lit(0)).schema
+        batch.write.mode("overwrite").partitionBy("_kind").parquet(f"{self.work}/arrived/_batch={batch_id}")
+        now, before = F.col("_batch") == batch_id, F.col("_batch") < batch_id
+        lines = distinct_lines_of(self._arrived("line", now))
+        if batch_id:
+            earlier = distinct_lines_of(self._arrived("line", before))
+            pairs = self._pairs(lines.subtract(earlier), self._arrived("header", now | before)).unionByName(
+                self._pairs(earlier, self._arrived("header", now)))
+        else:
+            pairs = self._pairs(lines, self._arrived("header", now))
+        pairs.write.mode("overwrite").parquet(f"{self.work}/pairs/batch={batch_id}")
+
+
 def stream_order_header_join(spark: SparkSession, root: str, work: str | None = None, window_days: int = 120,
                              max_files: int | None = None) -> DataFrame:
     """Pair each distinct order line with every header of its order extracted within
     ``window_days`` of it, both arriving as streams.
 
-    Join state is kept for every key, so any arrival order gives the same pairs; a
-    watermark on both sides would bound the state when lateness is bounded.
+    All rows that arrived take part, so any arrival order gives the same pairs.
     """
     work = (work or scratch_path(spark, "header-join")).rstrip("/")
-    lines = source_stream(spark, root, "order_details", max_files).dropDuplicates().alias("l")
-    heads = source_stream(spark, root, "orders", max_files).alias("h")
-    cond = ((F.col("l.source_db") == F.col("h.source_db")) & (F.col("l.order_id") == F.col("h.order_id"))
-            & (F.col("h.extracted_at") >= F.timestamp_add("DAY", F.lit(-window_days), F.col("l.extracted_at")))
-            & (F.col("h.extracted_at") <= F.timestamp_add("DAY", F.lit(window_days), F.col("l.extracted_at"))))
-    pairs = lines.join(heads, cond, "inner").select(
-        F.col("l.order_id").alias("order_id"), F.col("l.source_db").alias("source_db"), "l.product_id", "l.unit_price",
-        "l.quantity", "l.discount", F.col("l.extracted_at").alias("line_extracted_at"), "h.customer_id", "h.order_date",
-        "h.required_date", "h.ship_via", F.col("h.extracted_at").alias("header_extracted_at"))
-    q = (pairs.writeStream.format("parquet").option("checkpointLocation", f"{work}/_checkpoint")
-         .outputMode("append").trigger(availableNow=True).start(f"{work}/pairs"))
-    q.awaitTermination()
+    _run(spark, root, work, HeaderJoin(spark, work, window_days), max_files)
     return spark.read.parquet(f"{work}/pairs").select(*JOIN_COLUMNS)

@@ -63,3 +63,13 @@ def test_header_join_stream_matches_reference(spark, sf0001, scratch):
         piece.write.mode("append").parquet(path)
     got = orders.stream_order_header_join(spark, root, os.path.join(scratch, "work"), max_files=1)
     assert_same(got, root, reference_sql("stream_order_header_join"))
+
+
+def test_header_join_stream_after_restart(spark, sf0001, scratch):
+    root, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    later = _split_copy(spark, sf0001, root)
+    orders.stream_order_header_join(spark, root, work, max_files=1)
+    for piece, path in later:  # lines and headers of earlier orders, some of them replayed
+        piece.write.mode("append").parquet(path)
+    assert_same(orders.stream_order_header_join(spark, root, work, max_files=1), root, reference_sql("stream_order_header_join"))
+    assert not os.path.exists(os.path.join(work, "_checkpoint", "state")), "no rows are held in memory between batches"
