@@ -4,10 +4,11 @@ Plan shape (per run, all sources at once):
 
 1. lines (exact replays removed) join their source's latest order header on
    ``(source_db, order_id)`` -- the one large shuffle join;
+   before it, the headers get the customer key by normalised code and two calendar roles (fixed
+   size, broadcast), so that lines are moved once for their order and carry keys only;
 2. one product lookup per ``(source_db, product_id)``, prepared on the small side by joining
    the source's latest product row to ``dim_products`` and ``dim_suppliers``;
-3. the customer key by normalised code, the source's shipper (bounded, broadcast) and two
-   calendar roles (fixed size, broadcast);
+3. the source's shipper (bounded, broadcast);
 4. one aggregation on the fact key (``merge_staged``) that counts each source's staged rows,
    keeps a key's row where its source staged it once and it can be stored, and merges the
    sources; it folds map-side, so even a very hot key costs one partial buffer per task.
@@ -22,8 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import normalize_key, outside_smallint
@@ -120,17 +122,17 @@ def stage_lines(spark: SparkSession, root: str, star: Star, sources: Sequence[st
     orders = (orders if orders is not None else latest_orders(spark, root, sources)).select(
         "source_db", "order_id", normalize_key("customer_id").alias("_cust"), "order_date", "required_date",
         "shipped_date", "ship_via")
-    staged = lines.join(orders, ["source_db", "order_id"], "inner")
-    staged = staged.join(product_lookup(spark, root, star, sources), ["source_db", "product_id"], "inner")
-    cust = star.dim_customers.select(F.col("customer_id").alias("_cust"), "customer_key")
-    staged = staged.join(cust, "_cust", "inner")
-    staged = staged.join(shipper_lookup(spark, root, sources), ["source_db", "ship_via"], "inner")
     roles = {"order_date": "order_date_key", "required_date": "required_date_key"}
     optional = []
     if shipped_date_role:
         roles["shipped_date"] = "shipped_date_key"
         optional.append("shipped_date")
-    staged = lookup_dates(staged, star.dim_time, roles, optional=optional)
+    headers = lookup_dates(orders, star.dim_time, roles, optional=optional)
+    cust = star.dim_customers.select(F.col("customer_id").alias("_cust"), "customer_key")
+    headers = headers.join(cust, "_cust", "inner").select("source_db", "order_id", "customer_key", "ship_via", *roles.values())
+    staged = lines.join(headers, ["source_db", "order_id"], "inner")
+    staged = staged.join(product_lookup(spark, root, star, sources), ["source_db", "product_id"], "inner")
+    staged = staged.join(shipper_lookup(spark, root, sources), ["source_db", "ship_via"], "inner")
     if not shipped_date_role:
         staged = staged.withColumn("shipped_date_key", F.lit(None).cast("int"))
     total = line_total("unit_price", "quantity", "discount" if net_total else None)
@@ -148,12 +150,12 @@ def flag_staged(staged: DataFrame) -> DataFrame:
     key holding a large share of the lines does not land whole in one task; every row of
     such a key is quarantined, and the merge only ever sees keys staged once per source.
     """
-    counted = with_key_count(staged, ["source_db", *FACT_KEY], "_repeats")
-    return counted.withColumn("_reason", first_reason([
+    own = staged.withColumn("_own", first_reason([
         ("quantity_out_of_range", outside_smallint("quantity")),
         ("no_shipper_phone", F.col("shipper_phone").isNull()),
-        ("key_repeat", F.col("_repeats") > 1),
-    ])).drop("_repeats")
+    ]))
+    counted = with_key_count(own, ["source_db", *FACT_KEY], "_repeats")
+    return counted.withColumn("_reason", F.coalesce("_own", first_reason([("key_repeat", F.col("_repeats") > 1)]))).drop("_repeats", "_own")
 
 
 def merge_facts(good: DataFrame, sources: Sequence[str] = SOURCES, target: DataFrame | None = None) -> DataFrame:
@@ -173,8 +175,9 @@ class FactLoad:
 def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES, target: DataFrame | None = None) -> DataFrame:
     """The fact table straight from staged rows, in one aggregation on the fact key.
 
-    Per key and source the aggregation keeps the number of staged rows and, when there is
-    one, the row itself. A source contributes when it staged the key exactly once and that
+    Per key and source the aggregation keeps the number of staged rows and the largest value of
+    each column, which is the row itself when there is one. Columns that a query doesn't read
+    are not moved. A source contributes when it staged the key exactly once and that
     row can be stored (quantity within smallint, a shipper phone); every other column comes
     from the first contributing source, ``order_id`` from the last. This equals quarantining
     then merging source by source, but folds each key map-side before the shuffle, so a key
@@ -188,18 +191,20 @@ def merge_staged(staged: DataFrame, sources: Sequence[str] = SOURCES, target: Da
     aggs = []
     for r, src in zip(ranks, sources):
         mine = F.col("source_db") == src
-        aggs.append(F.count_if(mine).alias(f"_n{r}"))
-        aggs.append(F.max(F.when(mine, F.struct(storable.alias("_ok"), *[F.col(c) for c in values]))).alias(f"_row{r}"))
+        aggs += [F.count_if(mine).alias(f"_n{r}"), F.bool_or(F.when(mine, storable)).alias(f"_ok{r}")]
+        aggs += [F.max(F.when(mine, F.col(c))).alias(f"_{c}{r}") for c in values]
     per_key = staged.groupBy(*FACT_KEY).agg(*aggs)
-    good = {r: (F.col(f"_n{r}") == 1) & F.col(f"_row{r}._ok") for r in ranks}
-    first = F.coalesce(*[F.when(good[r], F.col(f"_row{r}")) for r in ranks])
-    last = F.coalesce(*[F.when(good[r], F.col(f"_row{r}")) for r in reversed(ranks)])
-    any_good = None
-    for r in ranks:
-        any_good = good[r] if any_good is None else any_good | good[r]
-    merged = per_key.filter(any_good).select(*FACT_KEY, first.alias("_first"), last.alias("_last"))
-    cols = [F.col(k) for k in FACT_KEY] + [F.col(f"_last.{c}" if c == "order_id" else f"_first.{c}").alias(c)
-                                           for c in values]
+    good = {r: (F.col(f"_n{r}") == 1) & F.col(f"_ok{r}") for r in ranks}
+
+    def picked(column: str, order: Sequence[int]) -> Column:
+        """The column's value in the first source of ``order`` that contributes, null or not."""
+        choice = F.when(good[order[0]], F.col(f"_{column}{order[0]}"))
+        for r in order[1:]:
+            choice = choice.when(good[r], F.col(f"_{column}{r}"))
+        return choice.alias(column)
+
+    merged = per_key.filter(reduce(Column.__or__, good.values()))
+    cols = [*FACT_KEY, *[picked(c, ranks[::-1] if c == "order_id" else ranks) for c in values]]
     facts = merged.select(*cols).select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in FACT_ORDERS.columns])
     return facts if target is None else merge_upsert(target, facts, FACT_KEY, ["order_id"]).select(FACT_ORDERS.names)
 

@@ -206,3 +206,11 @@ def test_analytics_over_published_warehouse_equal_rebuilt(spark, star_root, scra
         published = query(spark, star_root, warehouse=wh)
         rebuilt = query(spark, star_root)
         assert published.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(published).count() == 0
+
+
+def test_merge_moves_only_columns_that_are_read(spark):
+    names = facts.STAGED_COLUMNS
+    staged = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(names, [
+        "string", *["int"] * 6, "long", "decimal(19,4)", "int", "float", "decimal(19,4)", "string", "string"])))
+    plan = facts.merge_staged(staged).select("total_price")._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(" in plan and "shipper_company" not in plan.split("Aggregate", 1)[1].split("\n")[0] and "unit_price" not in plan.split("\n")[1]
