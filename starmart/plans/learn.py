@@ -120,14 +120,14 @@ def customer_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str):
-    """The star and its facts, which are stored as they are read more than once.
+    """The star and its facts, of which the columns used here are stored as they are read more than once.
 
     Orders dated after the latest extract are mistyped and left out: one of them would move the end of all history.
     """
     star = build_dimensions(spark, root)
     latest = read_source(spark, root, "orders").agg(F.date_format(F.max("extracted_at"), "yyyyMMdd").cast("int")).first()[0]
     facts = fact_orders_load(spark, root, star).table.filter(F.col("order_date_key") <= F.lit(latest))
-    return star, stored(facts, "facts")
+    return star, stored(facts.select("customer_key", "product_key", "order_date_key", "order_id", "quantity", "total_price"), "facts")
 
 
 def _last_order_key(facts: DataFrame) -> int | None:
