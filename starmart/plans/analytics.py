@@ -23,6 +23,7 @@ from starmart.operators.ranking import rank_within
 from starmart.plans.facts import (
     FACT_KEY, Star, build_dimensions, fact_orders_load, latest_orders, shipper_lookup, source_lines, stage_lines,
 )
+from starmart.session import stored
 from starmart.sources.extracts import latest_rows, read_source
 from starmart.spec import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS, SOURCES
 
@@ -82,10 +83,11 @@ def top_customers_by_revenue(spark: SparkSession, root: str, k: int = 10, wareho
 def supplier_revenue_share(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each supplier's revenue, fact rows and share of the total revenue."""
     star, facts = _star_and_facts(spark, root, warehouse)
-    per = facts.groupBy("supplier_key").agg(exact_sum("total_price").alias("revenue"),
-                                            F.count(F.lit(1)).cast("long").alias("fact_rows"))
+    # Stored, so that the facts are not built again for the total.
+    per = stored(facts.groupBy("supplier_key").agg(exact_sum("total_price").alias("revenue"),
+                                                   F.count(F.lit(1)).cast("long").alias("fact_rows")), "supplier-revenue")
     # The grand total is one number; it reaches the driver and returns as a literal.
-    total = facts.agg(exact_sum("total_price").alias("t")).first()["t"]
+    total = per.agg(exact_sum("revenue").alias("t")).first()["t"]
     out = per.join(star.dim_suppliers.select("supplier_key", "supplier_id"), "supplier_key")
     share = (F.col("revenue").cast("double") / F.lit(float(total))) if total else F.lit(None).cast("double")
     return out.select("supplier_key", "supplier_id", "revenue", "fact_rows", share.alias("share"))
