@@ -256,6 +256,8 @@ def fact_drop_audit(spark: SparkSession, root: str, sources: Sequence[str] = SOU
 def star_constraint_check(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every key, reference, not-null and width violation of the star as the load builds it."""
     star, facts = _star_and_facts(spark, root, warehouse)
+    if warehouse is None:  # each check reads the facts: build them once
+        facts = stored(facts, "checked-facts")
     tables = {"dim_time": star.dim_time, "dim_products": star.dim_products, "dim_customers": star.dim_customers,
               "dim_suppliers": star.dim_suppliers, "fact_orders": facts}
     out = None

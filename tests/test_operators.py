@@ -153,3 +153,13 @@ def test_date_helpers(spark):
     r = spark.createDataFrame([("12/29/1970",)], "s string").select(parse_date("s").alias("d")).select(
         "d", add_days("d", 3).alias("e")).first()
     assert r.d == dt.datetime(1970, 12, 29) and r.e == dt.datetime(1971, 1, 1)
+
+
+def test_integer_references_and_keys_are_checked_without_moving_rows(spark):
+    dim = spark.range(1, 100_001).selectExpr("cast(id AS int) AS k").filter("k NOT IN (7, 70000)")
+    rows = spark.range(1, 100_001).selectExpr("id", "cast(id AS int) AS ref").union(spark.createDataFrame([(0, None), (-5, -5), (7, 7)], "id long, ref int"))
+    found = check_foreign_key(rows, "ref", dim, "k", "t", ["id"])
+    assert sorted(r.row_key for r in found.collect()) == ["-5", "7", "7", "70000"]
+    repeated = check_unique(rows, ["id"], "t")
+    assert [r.row_key for r in repeated.collect()] == ["7", "7"]
+    assert "Join" not in repeated._jdf.queryExecution().optimizedPlan().toString()
