@@ -126,29 +126,28 @@ def source_key_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """References inside one source that point at no row of that source."""
-    products = read_source(spark, root, "products", ALL)
-    orders = read_source(spark, root, "orders", ALL)
-    lines = read_source(spark, root, "order_details", ALL)
-
-    def keys(table: str, col: Column) -> DataFrame:
-        return read_source(spark, root, table, ALL).select("source_db", col.alias("_key")).distinct()
+    """References inside one source that point at no row of that source.
 
+    References and the keys they point at are folded together, each key once, so that nothing is sorted or joined.
+    """
     refs = [
-        ("product.category", products, key_text("category_id"), keys("categories", key_text("category_id"))),
-        ("product.supplier", products, key_text("supplier_id"), keys("suppliers", key_text("supplier_id"))),
-        ("order.customer", orders, normalize_key("customer_id"), keys("customers", normalize_key("customer_id"))),
-        ("order.shipper", orders, key_text("ship_via"), keys("shippers", key_text("shipper_id"))),
-        ("line.order", lines, key_text("order_id"), keys("orders", key_text("order_id"))),
-        ("line.product", lines, key_text("product_id"), keys("products", key_text("product_id"))),
+        ("product.category", "products", F.col("category_id"), "categories", F.col("category_id")),
+        ("product.supplier", "products", F.col("supplier_id"), "suppliers", F.col("supplier_id")),
+        ("order.customer", "orders", normalize_key("customer_id"), "customers", normalize_key("customer_id")),
+        ("order.shipper", "orders", F.col("ship_via"), "shippers", F.col("shipper_id")),
+        ("line.order", "order_details", F.col("order_id"), "orders", F.col("order_id")),
+        ("line.product", "order_details", F.col("product_id"), "products", F.col("product_id")),
     ]
     out = None
-    for name, df, ref, target in refs:
-        counted = df.select("source_db", ref.alias("_key")).filter(F.col("_key").isNotNull()) \
-            .groupBy("source_db", "_key").agg(F.count(F.lit(1)).alias("row_count"))
-        missing = counted.join(target, ["source_db", "_key"], "left_anti").select(
-            F.lit(name).alias("reference"), "source_db", F.col("_key").alias("missing_key"),
-            F.col("row_count").cast("long"))
+    for name, table, ref, target, key in refs:
+        pointing = read_source(spark, root, table, ALL).select("source_db", ref.alias("_key"), F.lit(1).alias("_refs"))
+        # Rows without a source belong to none: no reference finds them.
+        found = read_source(spark, root, target, ALL).filter(F.col("source_db").isNotNull()).select(
+            "source_db", key.alias("_key"), F.lit(0).alias("_refs"))
+        per_key = pointing.unionByName(found).filter(F.col("_key").isNotNull()).groupBy("source_db", "_key").agg(
+            F.sum("_refs").alias("row_count"), F.min("_refs").alias("_least"))
+        missing = per_key.filter(F.col("_least") == 1).select(
+            F.lit(name).alias("reference"), "source_db", key_text("_key").alias("missing_key"), "row_count")
         out = missing if out is None else out.unionByName(missing)
     return out
 

@@ -163,3 +163,18 @@ def test_integer_references_and_keys_are_checked_without_moving_rows(spark):
     repeated = check_unique(rows, ["id"], "t")
     assert [r.row_key for r in repeated.collect()] == ["7", "7"]
     assert "Join" not in repeated._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_missing_references_are_found_without_a_join(spark, scratch):
+    import os
+
+    from starmart.plans.audits import source_orphans
+    from tests.sources import write_sources
+
+    orders = [{"order_id": 1, "source_db": "oltp1", "customer_id": "ab "}, {"order_id": 2, "source_db": "oltp2"}, {"order_id": 3}]
+    lines = [{"order_id": o, "source_db": db} for o, db in ((1, "oltp1"), (2, "oltp1"), (2, "oltp1"), (2, "oltp2"), (3, None), (None, "oltp1"))]
+    root = write_sources(spark, os.path.join(scratch, "orphans"), {
+        "orders": orders, "order_details": lines, "customers": [{"customer_id": "AB", "source_db": "oltp1"}]})
+    found = source_orphans(spark, root)
+    assert sorted(map(tuple, found.collect()), key=str) == [("line.order", "oltp1", "2", 2), ("line.order", None, "3", 1)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
