@@ -165,6 +165,24 @@ def test_integer_references_and_keys_are_checked_without_moving_rows(spark):
     assert "Join" not in repeated._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rows_are_only_fetched_near_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "a", 2), (4, None, 1), (5, None, 1)], "id long, k string, v int")
+    repeated = check_unique(rows, ["k", "v"], "t", ["id"])
+    assert sorted(r.row_key for r in repeated.collect()) == ["1", "2"]
+    assert "LeftSemi" in repeated._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_facts_break_both_keys(spark):
+    from starmart.operators.checks import check_table
+    from starmart.spec import FACT_ORDERS
+
+    keys = [(1, 1, 1, 20250101), (1, 1, 1, 20250101), (2, 1, 1, 20250101), (2, 1, 2, 20250101), (3, 1, 1, 20250101), (None, 1, 1, 20250101)]
+    facts = spark.createDataFrame(keys, "product_key long, customer_key long, supplier_key long, order_date_key int")
+    found = sorted((r.column_name.count(",") + 1, r.row_key) for r in check_table(facts, FACT_ORDERS, rows=False).collect())
+    assert found == [(3, "1|1|1|20250101"), (3, "1|1|1|20250101"), (3, "2|1|1|20250101"), (3, "2|1|2|20250101"),
+                     (4, "1|1|1|20250101"), (4, "1|1|1|20250101")]
+
+
 def test_missing_references_are_found_without_a_join(spark, scratch):
     import os
 
