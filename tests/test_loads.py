@@ -214,3 +214,25 @@ def test_merge_moves_only_columns_that_are_read(spark):
         "string", *["int"] * 6, "long", "decimal(19,4)", "int", "float", "decimal(19,4)", "string", "string"])))
     plan = facts.merge_staged(staged).select("total_price")._jdf.queryExecution().optimizedPlan().toString()
     assert "max(" in plan and "shipper_company" not in plan.split("Aggregate", 1)[1].split("\n")[0] and "unit_price" not in plan.split("\n")[1]
+
+
+def test_facts_are_merged_where_their_lines_met_their_products(spark):
+    columns = "source_db string, product_id long, customer_key int, order_date_key int, order_id long"
+    lines = spark.createDataFrame([("oltp1", 1, 5, 19970101, 10), ("oltp2", 1, 5, 19970101, 20), ("oltp1", 2, 5, 19970101, 11),
+                                   ("oltp2", 2, 5, 19970101, 21), ("oltp1", 3, 5, 19970101, 12)], columns)
+    products = spark.createDataFrame([("oltp1", 1, 71, 91), ("oltp2", 1, 71, 92), ("oltp2", 2, 72, 93)],
+                                     "source_db string, product_id long, product_key int, supplier_key int")
+    rest = {"required_date_key": "int", "shipped_date_key": "int", "unit_price": "decimal(19,4)", "discount": "float",
+            "total_price": "decimal(19,4)", "shipper_company": "string"}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        staged = facts.with_products(lines, products).withColumns({c: F.lit(None).cast(t) for c, t in rest.items()})
+        merged = facts.merge_staged(staged.withColumn("quantity", F.lit(1)).withColumn("shipper_phone", F.lit("1")))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        found = {(r.product_key, r.supplier_key, r.order_id) for r in merged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A source adds nothing to products that it doesn't list itself; lines are moved once.
+    assert found == {(71, 91, 20), (72, 93, 21)}
+    assert "hashpartitioning(_product" in plan and "hashpartitioning(product_key" not in plan
